@@ -1,0 +1,20 @@
+"""Bounded lookup tables.
+
+Some inputs are small by nature (the keyword dictionary, the country
+gazetteer, the plant mappings). When such a table is within a checked bound
+it is read once and turned into constant expressions, which keeps the big
+side's plan narrow. Callers must handle ``None`` (bound exceeded) with a
+distributed plan of their own.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+
+
+def small_rows(df: DataFrame, limit: int) -> list[Row] | None:
+    """All rows of ``df`` if it has at most ``limit`` rows, else None."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return rows
