@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 ZOOM = 16
 FIXED_POINT_SCALE = 10_000_000.0
@@ -27,6 +27,16 @@ UTM_FALSE_EASTING = 500000.0
 EARTH_RADIUS_M = 6371008.8
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``body(v)`` with ``v`` bound to ``value``.
+
+    Inside the lambda ``v`` is a variable, so ``value`` appears once in the
+    expression tree however often ``body`` uses it. This keeps expressions
+    small when the optimizer substitutes a column's definition into a filter
+    or a later projection (which it does without a cost check)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 # --- fixed point and tiles -------------------------------------------------
 
 def fixed_point(deg: Column) -> Column:
@@ -104,30 +114,35 @@ def _lat(p):
     return p["lat"]
 
 
+def _centroid_of(r: Column) -> Column:
+    n, idx, x0, y0, xi, yi, nxt, cross = _shoelace_terms(r, _lon, _lat)
+    acc0 = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
+
+    def step(acc, i):
+        return let(cross(i), lambda c: F.struct(
+            (acc["a"] + c).alias("a"),
+            (acc["cx"] + (xi(i) + xi(nxt(i))) * c).alias("cx"),
+            (acc["cy"] + (yi(i) + yi(nxt(i))) * c).alias("cy")))
+
+    closed = (n >= 2) & (r[0] == r[n - 1])
+    m = F.when(closed, n - 1).otherwise(n)
+    first_m = F.sequence(F.lit(0), m - 1)
+
+    def finish(s):
+        a = s["a"]
+        mean_lon = F.aggregate(first_m, F.lit(0.0), lambda acc, i: acc + r[i]["lon"]) / m
+        mean_lat = F.aggregate(first_m, F.lit(0.0), lambda acc, i: acc + r[i]["lat"]) / m
+        return F.when(a != 0, F.struct((x0 + s["cx"] / (F.lit(3.0) * a)).alias("lon"),
+                                       (y0 + s["cy"] / (F.lit(3.0) * a)).alias("lat"))
+                      ).otherwise(F.struct(mean_lon.alias("lon"), mean_lat.alias("lat")))
+
+    return let(F.aggregate(idx, acc0, step), finish)
+
+
 def ring_centroid(ring: Column) -> Column:
     """Area-weighted planar centroid of a lon/lat ring as struct(lon, lat);
     the mean of the distinct vertices when the planar area is zero."""
-    n, idx, x0, y0, xi, yi, nxt, cross = _shoelace_terms(ring, _lon, _lat)
-    acc0 = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
-    sums = F.aggregate(
-        idx, acc0,
-        lambda acc, i: F.struct(
-            (acc["a"] + cross(i)).alias("a"),
-            (acc["cx"] + (xi(i) + xi(nxt(i))) * cross(i)).alias("cx"),
-            (acc["cy"] + (yi(i) + yi(nxt(i))) * cross(i)).alias("cy"),
-        ),
-    )
-    closed = (n >= 2) & (ring[0] == ring[n - 1])
-    distinct_pts = F.when(closed, F.slice(ring, 1, n - 1)).otherwise(ring)
-    m = F.size(distinct_pts)
-    mean_lon = F.aggregate(distinct_pts, F.lit(0.0), lambda a, p: a + p["lon"]) / m
-    mean_lat = F.aggregate(distinct_pts, F.lit(0.0), lambda a, p: a + p["lat"]) / m
-    a = sums["a"]
-    return F.when(
-        a != 0,
-        F.struct((x0 + sums["cx"] / (F.lit(3.0) * a)).alias("lon"),
-                 (y0 + sums["cy"] / (F.lit(3.0) * a)).alias("lat")),
-    ).otherwise(F.struct(mean_lon.alias("lon"), mean_lat.alias("lat")))
+    return F.when(ring.isNotNull(), let(ring, _centroid_of))
 
 
 def utm_zone(lon: Column) -> Column:
@@ -151,62 +166,90 @@ _ALPHA = (
 )
 
 
-def utm_project(lat: Column, lon: Column, zone: Column) -> Column:
-    """WGS84 lat/lon to UTM easting/northing (false northing omitted) in the
-    given zone, as struct(x, y) in metres."""
-    phi = F.radians(lat)
-    lam = F.radians(lon - (zone * 6 - 183).cast("double"))
-    s = F.sin(phi)
-    t = F.sinh(F.atanh(s) - F.lit(_E) * F.atanh(F.lit(_E) * s))
+def _tm_stage1(p: Column, zone: Column) -> Column:
+    phi = F.radians(p["lat"])
+    lam = F.radians(p["lon"] - (zone * 6 - 183).cast("double"))
+    sphi = F.sin(phi)
+    t = F.sinh(F.atanh(sphi) - F.lit(_E) * F.atanh(F.lit(_E) * sphi))
+    return F.struct(t.alias("t"), lam.alias("lam"))
+
+
+def _tm_stage2(q: Column) -> Column:
+    t, lam = q["t"], q["lam"]
     xi_p = F.atan2(t, F.cos(lam))
     eta_p = F.atanh(F.sin(lam) / F.sqrt(F.lit(1.0) + t * t))
-    east = eta_p
-    north = xi_p
+    return F.struct(xi_p.alias("xi"), eta_p.alias("eta"))
+
+
+def _tm_stage3(r: Column) -> Column:
+    xi_p, eta_p = r["xi"], r["eta"]
+    east, north = eta_p, xi_p
     for j, alpha in enumerate(_ALPHA, start=1):
         east = east + F.lit(alpha) * F.cos(xi_p * (2 * j)) * F.sinh(eta_p * (2 * j))
         north = north + F.lit(alpha) * F.sin(xi_p * (2 * j)) * F.cosh(eta_p * (2 * j))
     k = UTM_K0 * _A_RECT
-    return F.struct((F.lit(UTM_FALSE_EASTING) + F.lit(k) * east).alias("x"),
-                    (F.lit(k) * north).alias("y"))
+    return F.struct((F.lit(UTM_FALSE_EASTING) + F.lit(k) * east).alias("x"), (F.lit(k) * north).alias("y"))
+
+
+def utm_points(ring: Column, zone: Column) -> Column:
+    """The ring's vertices projected to UTM (struct x, y): WGS84 transverse
+    Mercator of the zone, false northing omitted. Each intermediate value is
+    computed once per vertex (three chained transforms)."""
+    s1 = F.transform(ring, lambda p: _tm_stage1(p, zone))
+    return F.transform(F.transform(s1, _tm_stage2), _tm_stage3)
+
+
+def utm_project(lat: Column, lon: Column, zone: Column) -> Column:
+    """One point to UTM (struct x, y)."""
+    return let(F.struct(lat.alias("lat"), lon.alias("lon")),
+               lambda p: let(_tm_stage1(p, zone), lambda q: let(_tm_stage2(q), _tm_stage3)))
 
 
 def utm_ring_area(ring: Column, zone: Column) -> Column:
     """Absolute planar area (m^2) of a lon/lat ring projected to a UTM zone."""
-    projected = F.transform(ring, lambda p: utm_project(p["lat"], p["lon"], zone))
-    return F.abs(ring_area2(projected, lambda p: p["x"], lambda p: p["y"])) / F.lit(2.0)
+    def area(s):
+        return let(utm_points(s["ring"], s["zone"]),
+                   lambda pts: F.abs(ring_area2(pts, lambda p: p["x"], lambda p: p["y"])) / F.lit(2.0))
+    return F.when(ring.isNotNull(), let(F.struct(ring.alias("ring"), zone.alias("zone")), area))
 
 
 def close_ring(ring: Column) -> Column:
     """The ring with its first vertex appended when the last differs."""
-    n = F.size(ring)
-    return F.when((n > 0) & (ring[0] != ring[n - 1]), F.concat(ring, F.array(ring[0]))).otherwise(ring)
+    def body(r):
+        n = F.size(r)
+        return F.when((n > 0) & (r[0] != r[n - 1]), F.concat(r, F.array(r[0]))).otherwise(r)
+    return let(ring, body)
 
 
 def point_in_ring(lat: Column, lon: Column, ring: Column) -> Column:
     """Even-odd rule on planar lon/lat; points on an edge are outside."""
-    n = F.size(ring)
-    idx = F.sequence(F.lit(0), n - 1)
-
-    def edge(i):
-        a = ring[i]
-        b = ring[F.pmod(i + 1, n)]
-        return a["lon"], a["lat"], b["lon"], b["lat"]
-
-    def crosses(i):
-        x1, y1, x2, y2 = edge(i)
-        straddles = (y1 > lat) != (y2 > lat)
-        x_at = (x2 - x1) * (lat - y1) / (y2 - y1) + x1
-        return straddles & (lon < x_at)
-
-    def on_edge(i):
-        x1, y1, x2, y2 = edge(i)
-        collinear = (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1) == 0
-        within = ((lon >= F.least(x1, x2)) & (lon <= F.greatest(x1, x2))
-                  & (lat >= F.least(y1, y2)) & (lat <= F.greatest(y1, y2)))
-        return collinear & within
-
-    odd = F.size(F.filter(idx, crosses)) % 2 == 1
-    return (n >= 3) & odd & ~F.exists(idx, on_edge)
+    def body(s):
+        py, px, r = s["lat"], s["lon"], s["ring"]
+        n = F.size(r)
+        idx = F.sequence(F.lit(0), n - 1)
+
+        def edge(i):
+            a = r[i]
+            b = r[F.pmod(i + 1, n)]
+            return a["lon"], a["lat"], b["lon"], b["lat"]
+
+        def crosses(i):
+            x1, y1, x2, y2 = edge(i)
+            straddles = (y1 > py) != (y2 > py)
+            x_at = (x2 - x1) * (py - y1) / (y2 - y1) + x1
+            return straddles & (px < x_at)
+
+        def on_edge(i):
+            x1, y1, x2, y2 = edge(i)
+            collinear = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1) == 0
+            within = ((px >= F.least(x1, x2)) & (px <= F.greatest(x1, x2))
+                      & (py >= F.least(y1, y2)) & (py <= F.greatest(y1, y2)))
+            return collinear & within
+
+        odd = F.size(F.filter(idx, crosses)) % 2 == 1
+        return (n >= 3) & odd & ~F.exists(idx, on_edge)
+
+    return let(F.struct(lat.alias("lat"), lon.alias("lon"), ring.alias("ring")), body)
 
 
 def ring_envelope(ring: Column) -> Column:

@@ -29,8 +29,13 @@ def keyword_hits(text: Column, keywords: Sequence[str]) -> Column:
     """Array of the keywords found in ``text`` (already lower-cased)."""
     if not keywords:
         return F.array().cast("array<string>")
-    found = [F.when(text.contains(F.lower(F.lit(k))), F.lit(k)) for k in keywords]
-    return F.array_compact(F.array(*found))
+
+    def found(t: Column) -> Column:
+        return F.array_compact(F.array(*[F.when(t.contains(F.lower(F.lit(k))), F.lit(k)) for k in keywords]))
+
+    # the text is bound once, so it is built once per row wherever the
+    # optimizer moves this expression
+    return F.element_at(F.transform(F.array(text), found), 1)
 
 
 def contains_any_ci(text: Column, words: Sequence[str]) -> Column:

@@ -49,15 +49,6 @@ def box_area_deg(south: Column, north: Column, west: Column, east: Column) -> Co
     return (north - south) * width
 
 
-def _contains(lat: Column, lon: Column, s, n, w, e, tol: float) -> Column:
-    in_lat = (lat >= F.lit(s - tol)) & (lat <= F.lit(n + tol))
-    if w > e:
-        in_lon = (lon >= F.lit(w - tol)) | (lon <= F.lit(e + tol))
-    else:
-        in_lon = (lon >= F.lit(w - tol)) & (lon <= F.lit(e + tol))
-    return in_lat & in_lon
-
-
 def _python_area(s: float, n: float, w: float, e: float) -> float:
     width = (e - w + 360.0) if w > e else (e - w)
     return (n - s) * width
@@ -77,16 +68,26 @@ def boxes_containing(df: DataFrame, boxes: DataFrame, lat: str, lon: str,
         ((_python_area(r.south, r.north, r.west, r.east), r.name, r) for r in rows),
         key=lambda t: (t[0], t[1]))
     la, lo = F.col(lat), F.col(lon)
-    hits = [
-        F.when(_contains(la, lo, r.south, r.north, r.west, r.east, tol),
-               F.struct(F.lit(r.name).alias("name"), F.lit(r.south).alias("south"),
-                        F.lit(r.north).alias("north"), F.lit(r.west).alias("west"),
-                        F.lit(r.east).alias("east"), F.lit(area).alias("area")))
+    literal_boxes = F.array(*[
+        F.struct(F.lit(r.name).alias("name"), F.lit(r.south).alias("south"),
+                 F.lit(r.north).alias("north"), F.lit(r.west).alias("west"),
+                 F.lit(r.east).alias("east"), F.lit(area).alias("area"))
         for area, _name, r in entries
-    ]
-    arr = F.array_compact(F.array(*hits)) if hits else F.array().cast(T.ArrayType(BOX_STRUCT))
-    return df.withColumn(out, F.when(la.isNotNull() & lo.isNotNull(), arr)
-                         .otherwise(F.array().cast(T.ArrayType(BOX_STRUCT))))
+    ]) if entries else F.array().cast(T.ArrayType(BOX_STRUCT))
+
+    def inside(p, b):
+        in_lat = (p["lat"] >= b["south"] - F.lit(tol)) & (p["lat"] <= b["north"] + F.lit(tol))
+        in_lon = F.when(b["west"] > b["east"],
+                        (p["lon"] >= b["west"] - F.lit(tol)) | (p["lon"] <= b["east"] + F.lit(tol))) \
+            .otherwise((p["lon"] >= b["west"] - F.lit(tol)) & (p["lon"] <= b["east"] + F.lit(tol)))
+        return in_lat & in_lon
+
+    # the point is wrapped once, so a computed coordinate is evaluated once
+    point = F.array(F.struct(la.alias("lat"), lo.alias("lon")))
+    hits = F.element_at(F.transform(point, lambda p: F.filter(literal_boxes, lambda b: inside(p, b))), 1)
+    empty = F.array().cast(T.ArrayType(BOX_STRUCT))
+    return df.withColumn(out, F.coalesce(hits, empty)).withColumn(
+        out, F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), F.col(out)).otherwise(empty))
 
 
 def _boxes_containing_grid(df, boxes, lat, lon, out, tol):
