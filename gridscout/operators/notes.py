@@ -121,7 +121,8 @@ def row_hash() -> Column:
 
 # --- note state -------------------------------------------------------------
 
-STATE_EXTRA = [("win_run", T.LongType()), ("win_hash", T.LongType()), ("first_run", T.LongType())]
+STATE_EXTRA = [("win_run", T.LongType()), ("win_len", T.IntegerType()), ("win_hash", T.LongType()),
+               ("first_run", T.LongType())]
 NOTE_STATE = T.StructType(NOTES.fields + [T.StructField(n, t) for n, t in STATE_EXTRA])
 
 
@@ -142,23 +143,32 @@ def empty_state(spark: SparkSession, users: DataFrame | None = None) -> NoteStat
                      u.select(*NOTE_USERS.fieldNames()))
 
 
+def thread_length() -> Column:
+    """Number of comments of a raw feed row (0 without a comment list)."""
+    return F.coalesce(F.size(F.col("comments.comment")), F.lit(0)).cast("int")
+
+
 def batch_candidates(valid: DataFrame) -> DataFrame:
-    """Per note id of a batch: the winning raw row (highest run, then content
-    hash) and the run and creation time of its lowest-run row.
+    """Per note id of a batch: the winning raw row and the run and creation
+    time of its lowest-run row.
+
+    The winner is the row of the highest run; among differing rows of that
+    run, the one with the longest thread (a stale copy shows an older,
+    shorter thread), then the highest content hash.
 
     A hash aggregate with partial (map-side) aggregation: one shuffle on id,
     carrying at most one row per id and map task."""
     keyed = valid.select(
         "note_id", "run_id", "lat", "lon", "created_row", *RAW_FIELDS,
-        row_hash().alias("h"))
+        thread_length().alias("n"), row_hash().alias("h"))
     agg = keyed.groupBy("note_id").agg(
-        F.max_by(F.struct("run_id", "h", "lat", "lon", "created_row", *RAW_FIELDS),
-                 F.struct("run_id", "h")).alias("w"),
+        F.max_by(F.struct("run_id", "n", "h", "lat", "lon", "created_row", *RAW_FIELDS),
+                 F.struct("run_id", "n", "h")).alias("w"),
         F.min(F.struct("run_id", "created_row")).alias("first"),
     )
     return agg.select(
         "note_id",
-        F.col("w.run_id").alias("win_run"), F.col("w.h").alias("win_hash"),
+        F.col("w.run_id").alias("win_run"), F.col("w.n").alias("win_len"), F.col("w.h").alias("win_hash"),
         F.col("first.run_id").alias("first_run"), F.col("first.created_row").alias("first_created"),
         *[F.col(f"w.{c}").alias(c) for c in ["lat", "lon", "created_row", *RAW_FIELDS]],
     )
@@ -173,7 +183,7 @@ def notes_from_candidates(cand: DataFrame, keywords: list[str], boxes: DataFrame
         geo.tile_id(F.col("lat"), F.col("lon")).alias("tile"), "country",
         F.col("first_created").alias("created_at"), "updated_at",
         F.col("status_n").alias("status"), "closed_at", "is_power_related", "power_keywords",
-        "win_run", "win_hash", "first_run",
+        "win_run", "win_len", "win_hash", "first_run",
     )
 
 
@@ -253,7 +263,8 @@ def upsert(state: NoteState, batch: DataFrame, keywords: list[str], boxes: DataF
     j = o.join(c, F.col("o.id") == F.col("c.id"), "full_outer")
     c_wins = F.col("o.id").isNull() | (
         F.col("c.id").isNotNull()
-        & (F.struct(F.col("c.win_run"), F.col("c.win_hash")) > F.struct(F.col("o.win_run"), F.col("o.win_hash"))))
+        & (F.struct(F.col("c.win_run"), F.col("c.win_len"), F.col("c.win_hash"))
+           > F.struct(F.col("o.win_run"), F.col("o.win_len"), F.col("o.win_hash"))))
     first = F.when(F.col("o.id").isNull(), F.struct(F.col("c.first_run").alias("r"), F.col("c.created_at").alias("t"))) \
         .when(F.col("c.id").isNull(), F.struct(F.col("o.first_run").alias("r"), F.col("o.created_at").alias("t"))) \
         .otherwise(F.least(F.struct(F.col("o.first_run").alias("r"), F.col("o.created_at").alias("t")),
@@ -271,9 +282,7 @@ def upsert(state: NoteState, batch: DataFrame, keywords: list[str], boxes: DataF
 
     # ids whose winning row changed in this batch
     winners = cand.join(
-        merged.where("_replaced").select(F.col("id").alias("note_id"), F.col("win_run").alias("wr"),
-                                         F.col("win_hash").alias("wh")),
-        "note_id", "left_semi")
+        merged.where("_replaced").select(F.col("id").alias("note_id")), "note_id", "left_semi")
     users = add_new_users(state.users, author_names(valid), import_time)
     new_comments = resolve_authors(comments_from_candidates(winners), users)
     kept = state.comments.join(winners.select(F.col("note_id")), "note_id", "left_anti")
@@ -297,10 +306,11 @@ def import_notes_table(feed: DataFrame, keywords: list[str], boxes: DataFrame) -
 
 def thread_versions(feed: DataFrame) -> DataFrame:
     """One row per (id, run) of valid rows: comment count and status, exact
-    repeats once; differing rows of one run give one of them (highest hash)."""
+    repeats once; of differing rows of one run the one the import would pick
+    (longest thread, then content hash)."""
     v = with_lifecycle(valid_rows(feed))
     per_run = v.groupBy("note_id", "run_id").agg(
-        F.max_by(F.struct("n_comments", "status_n"), row_hash()).alias("r"))
+        F.max_by(F.struct("n_comments", "status_n"), F.struct("n_comments", row_hash())).alias("r"))
     return per_run.select(F.col("note_id").alias("id"), "run_id",
                           F.col("r.n_comments").alias("comments"), F.col("r.status_n").alias("status"))
 
