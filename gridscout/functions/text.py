@@ -45,3 +45,30 @@ def contains_any_ci(text: Column, words: Sequence[str]) -> Column:
     for w in words:
         cond = cond | F.coalesce(low.contains(F.lower(F.lit(w))), F.lit(False))
     return cond
+
+
+_SPLITTER = 134217729.0  # 2^27 + 1, splits a double into two 26-bit halves
+
+
+def fixed_decimals(x: Column, digits: int = 6) -> Column:
+    """``x`` as text with ``digits`` decimals, rounded from the exact binary
+    value (ties to even), as C's and Python's ``%.*f`` do.
+
+    Java's formatter rounds the shortest decimal form instead, which differs
+    when that form ends in 5 (47.9405875 is 47.94058749999... in binary). The
+    product x * 10^digits is computed with its exact rounding error (Dekker's
+    two-product), so the side of the midpoint is known exactly."""
+    scale = float(10 ** digits)
+
+    def body(v: Column) -> Column:
+        p = v * F.lit(scale)
+        c = v * F.lit(_SPLITTER)
+        hi = c - (c - v)
+        lo = v - hi
+        err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
+        k = F.floor(p)
+        d = (p - k - F.lit(0.5)) + err
+        up = F.when(d > 0, F.lit(1)).when(d < 0, F.lit(0)).otherwise(F.pmod(k, F.lit(2)))
+        return F.format_string(f"%.{digits}f", (k + up) / F.lit(scale))
+
+    return F.element_at(F.transform(F.array(x), body), 1)
