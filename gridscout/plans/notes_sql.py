@@ -283,3 +283,68 @@ tiles AS (
     west + (t // n_lat + 1) * dlon / n_lon AS max_lon, south + (t % n_lat + 1) * dlat / n_lat AS max_lat
   FROM grid, range(0, n_lon * n_lat) r(t))
 SELECT *, printf('%.6f,%.6f,%.6f,%.6f', min_lon, min_lat, max_lon, max_lat) AS bbox FROM tiles"""
+
+_AUTHOR_OK = "coalesce(c.uid, '') <> '' AND coalesce(c.\"user\", '') <> ''"
+
+COMMENTS_CTE = NOTES_CTE.rstrip() + f""",
+author_names AS (
+  SELECT DISTINCT c."user" AS display_name
+  FROM (SELECT unnest(comments.comment) AS c FROM valid)
+  WHERE {_AUTHOR_OK} AND {ts('c.date')} IS NOT NULL),
+new_users AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM note_users) + row_number() OVER (ORDER BY encode(display_name)) AS id,
+    display_name
+  FROM author_names WHERE display_name NOT IN (SELECT display_name FROM note_users)),
+all_users AS (SELECT id, display_name FROM note_users UNION ALL SELECT id, display_name FROM new_users),
+win_comments AS (
+  SELECT note_id, CAST(unnest(range(len(comments.comment))) AS INTEGER) AS comment_idx,
+    unnest(comments.comment) AS c
+  FROM winner),
+note_comments AS (
+  SELECT w.note_id, w.comment_idx, u.id AS author_id,
+    CASE WHEN w.c.text IS NULL THEN '' WHEN w.c.text = '' THEN NULL ELSE w.c.text END AS body,
+    {ts('w.c.date')} AS created_at, coalesce(w.c.action, 'commented') AS event, true AS visible
+  FROM win_comments w
+  LEFT JOIN all_users u ON u.display_name = w.c."user"
+    AND coalesce(w.c.uid, '') <> '' AND coalesce(w.c."user", '') <> ''
+  WHERE w.c.date IS NOT NULL AND w.c.date <> '' AND {ts('w.c.date')} IS NOT NULL),
+power_comments AS (
+  SELECT n.*, c.comment_idx, c.author_id, c.body, c.created_at AS comment_at, c.event
+  FROM notes n JOIN note_comments c ON c.note_id = n.id WHERE n.is_power_related)
+"""
+
+
+def _matching(words: tuple[str, ...]) -> str:
+    return "(" + " OR ".join(f"contains(lower(body), lower('{w}'))" for w in words) + ")"
+
+
+IMPORT_NOTE_COMMENTS_SQL = COMMENTS_CTE + "SELECT * FROM note_comments"
+
+NOTES_WITH_COMMENTS_SQL = COMMENTS_CTE + """
+SELECT n.id, n.latitude / 10000000.0 AS lat, n.longitude / 10000000.0 AS lon, n.country, n.created_at, n.status,
+  array_to_string(n.power_keywords, ', ') AS keywords, c.comment_idx, c.body, c.created_at AS comment_at
+FROM notes n LEFT JOIN note_comments c ON c.note_id = n.id
+WHERE n.is_power_related
+ORDER BY n.created_at DESC"""
+
+OUTAGE_COMMENTS_BY_COUNTRY_SQL = COMMENTS_CTE + f"""
+SELECT country, count(*) AS comments FROM power_comments
+WHERE {_matching(('outage', 'apagón', 'panne', '停电'))} GROUP BY country"""
+
+OUTAGE_RANKING_SQL = COMMENTS_CTE + f"""
+SELECT country, count(*) AS outage_reports FROM power_comments
+WHERE {_matching(('outage', 'blackout', 'apagón', 'panne'))} GROUP BY country ORDER BY outage_reports DESC"""
+
+MAPPING_ISSUE_COMMENTS_BY_COUNTRY_SQL = COMMENTS_CTE + f"""
+SELECT country, count(*) AS issues FROM power_comments
+WHERE {_matching(('missing', 'wrong', 'incorrect', 'error'))} GROUP BY country"""
+
+TOP_NOTE_REPORTERS_SQL = COMMENTS_CTE + """,
+per_author AS (
+  SELECT p.country, u.display_name, count(*) AS comments, count(*) FILTER (WHERE p.event = 'opened') AS opened
+  FROM power_comments p JOIN all_users u ON u.id = p.author_id
+  GROUP BY p.country, u.display_name)
+SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY comments DESC, encode(display_name))
+  AS INTEGER) AS rank, display_name, comments, opened
+FROM per_author
+QUALIFY rank <= 10"""
