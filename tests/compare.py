@@ -23,31 +23,34 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(v, digits: int = 6):
+def norm(v, digits: int = 9):
+    """A comparable form of a result value; doubles keep ``digits``
+    significant digits, timestamps become naive UTC."""
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) + 0.0
+        return float(f"{v:.{digits}g}") + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, dict):
         return tuple(sorted((str(k), norm(x, digits)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x, digits) for x in v)
     if hasattr(v, "asDict"):
+        # a struct compares as its (field, value) pairs, like a map
+        return norm(v.asDict(), digits)
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     return v
 
 
-def rows_of_spark(df, digits: int = 6) -> list[tuple]:
+def rows_of_spark(df, digits: int = 9) -> list[tuple]:
     return [tuple(norm(x, digits) for x in r) for r in df.collect()]
 
 
-def rows_of_duck(con, sql: str, digits: int = 6) -> list[tuple]:
+def rows_of_duck(con, sql: str, digits: int = 9) -> list[tuple]:
     return [tuple(norm(x, digits) for x in r) for r in con.execute(sql).fetchall()]
 
 
