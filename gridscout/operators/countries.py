@@ -28,8 +28,9 @@ BOX_STRUCT = T.StructType([
 
 
 def country_boxes(gazetteer: DataFrame) -> DataFrame:
-    """One row per distinct name: the best hit (lowest rank, then display_name)
-    and its box read from ``boundingbox`` = [south, north, west, east]. A box
+    """One row per distinct name: the best hit (lowest rank, then display_name,
+    then the box text, so equal hits with different boxes resolve the same way
+    every time) and its box read from ``boundingbox`` = [south, north, west, east]. A box
     that is missing, not of four values, or with a value that does not parse
     gives four NULLs; there is no fallback to a worse hit."""
     best = (gazetteer.groupBy("name")

@@ -79,7 +79,7 @@ valid AS (
 BOXES_CTE = """
 best_hit AS (
   SELECT name, display_name, boundingbox FROM gazetteer
-  QUALIFY row_number() OVER (PARTITION BY name ORDER BY rank, display_name) = 1),
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY rank, display_name, boundingbox NULLS FIRST) = 1),
 boxes AS (
   SELECT name, display_name,
     CASE WHEN ok THEN s END AS south, CASE WHEN ok THEN n END AS north,
