@@ -19,23 +19,29 @@ from pyspark.sql import Column, functions as F
 
 
 def note_text(comments: Column) -> Column:
-    """Lower-cased non-empty comment texts, in list order, joined by a space."""
-    texts = F.filter(comments, lambda c: c["text"].isNotNull() & (c["text"] != F.lit("")))
-    joined = F.array_join(F.transform(texts, lambda c: F.lower(c["text"])), " ")
-    return F.coalesce(joined, F.lit(""))
+    """Lower-cased non-empty comment texts, in list order, joined by a space.
+
+    Built from the array of texts (null texts are skipped by the join, empty
+    ones removed first), so it stays inside generated code."""
+    texts = F.array_remove(comments["text"], F.lit(""))
+    return F.coalesce(F.lower(F.concat_ws(" ", texts)), F.lit(""))
+
+
+def _lower_literal(word: str) -> Column:
+    # ASCII lower-cases the same in Python and on the JVM; other text is
+    # lower-cased by Spark, as the note text is
+    return F.lit(word.lower()) if word.isascii() else F.lower(F.lit(word))
 
 
 def keyword_hits(text: Column, keywords: Sequence[str]) -> Column:
-    """Array of the keywords found in ``text`` (already lower-cased)."""
+    """Array of the keywords found in ``text`` (already lower-cased).
+
+    ``text`` should be a column reference: the optimizer keeps an expensive
+    expression used by every keyword test in its own projection, so the text
+    is built once per row."""
     if not keywords:
         return F.array().cast("array<string>")
-
-    def found(t: Column) -> Column:
-        return F.array_compact(F.array(*[F.when(t.contains(F.lower(F.lit(k))), F.lit(k)) for k in keywords]))
-
-    # the text is bound once, so it is built once per row wherever the
-    # optimizer moves this expression
-    return F.element_at(F.transform(F.array(text), found), 1)
+    return F.array_compact(F.array(*[F.when(text.contains(_lower_literal(k)), F.lit(k)) for k in keywords]))
 
 
 def contains_any_ci(text: Column, words: Sequence[str]) -> Column:

@@ -29,6 +29,7 @@ from gridscout.functions.text import keyword_hits, note_text
 from gridscout.functions.timeparse import parse_note_time
 from gridscout.operators.countries import assign_country
 from gridscout.schemas import NOTE_COMMENTS, NOTES, NOTE_USERS
+from gridscout.session import checkpoint_root
 
 QUARANTINE_REASONS = ("missing_id", "bad_id", "missing_coordinate", "bad_coordinate",
                       "missing_date", "bad_date")
@@ -221,20 +222,32 @@ def author_names(valid: DataFrame) -> DataFrame:
 def add_new_users(users: DataFrame, names: DataFrame, import_time: Column) -> DataFrame:
     """Users plus one row per name not yet a display_name.
 
-    New ids follow the largest existing id, numbered in display-name order, so
-    a rerun on the same input gives the same ids. The numbering is a sorted,
-    distributed zipWithIndex: partitions are counted, then numbered in place;
-    no step gathers the names in one task."""
+    New ids follow the largest existing id, numbered in display-name order
+    (UTF-8 byte order), so a rerun on the same input gives the same ids. The
+    numbering stays distributed: the names are range-partitioned by the sort
+    and numbered in place inside each partition; only one count per partition
+    reaches the driver, to place the partitions one after another."""
     spark = users.sparkSession
     new = names.join(users.select("display_name"), "display_name", "left_anti")
     base = users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    ordered = new.orderBy(F.col("display_name").cast("binary"))
-    indexed = ordered.rdd.zipWithIndex().map(lambda t: (t[0]["display_name"], t[1]))
-    schema = T.StructType([T.StructField("display_name", T.StringType()), T.StructField("idx", T.LongType())])
-    numbered = spark.createDataFrame(indexed, schema)
-    new_rows = numbered.select(
-        (F.lit(base) + F.col("idx") + 1).cast("bigint").alias("id"), "display_name",
-        import_time.alias("created_at"), import_time.alias("updated_at"))
+    checkpoint_root(spark)
+    # written to the shared checkpoint folder, so both uses below see the
+    # same partitions and positions
+    numbered = (new.orderBy(F.col("display_name").cast("binary"))
+                .select("display_name", F.spark_partition_id().alias("pid"),
+                        F.monotonically_increasing_id().alias("mid"))
+                .checkpoint())
+    sizes = sorted((r["pid"], r["n"], r["first"]) for r in numbered.groupBy("pid").agg(
+        F.count(F.lit(1)).alias("n"), F.min("mid").alias("first")).collect())
+    starts, total = [], 0
+    for pid, n, first in sizes:
+        starts.append((pid, total, first))
+        total += n
+    offsets = spark.createDataFrame(
+        starts or [(0, 0, 0)], "pid int, start long, first long")
+    new_rows = numbered.join(F.broadcast(offsets), "pid").select(
+        (F.lit(base) + F.col("start") + F.col("mid") - F.col("first") + 1).cast("bigint").alias("id"),
+        "display_name", import_time.alias("created_at"), import_time.alias("updated_at"))
     return users.select(*NOTE_USERS.fieldNames()).unionByName(new_rows)
 
 
@@ -246,15 +259,16 @@ def resolve_authors(comments: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def upsert(state: NoteState, batch: DataFrame, keywords: list[str], boxes: DataFrame,
-           import_time: Column | None = None) -> NoteState:
+           import_time: Column | None = None, valid: DataFrame | None = None) -> NoteState:
     """Apply a batch of raw feed rows to a note state.
 
     notes: a batch row replaces the stored note when its (run, hash) key is
     higher; created_at always comes from the lowest run seen. comments: all
     comments of a replaced note are replaced by those of the new winning row.
-    users: get-or-create by display name."""
+    users: get-or-create by display name. ``valid`` may pass the batch's
+    valid rows already computed (for instance persisted by the caller)."""
     import_time = import_time if import_time is not None else F.current_timestamp()
-    valid = valid_rows(batch)
+    valid = valid if valid is not None else valid_rows(batch)
     cand = batch_candidates(valid)
     cand_notes = notes_from_candidates(cand, keywords, boxes)
 

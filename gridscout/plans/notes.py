@@ -151,8 +151,11 @@ def stale_note_versions(spark: SparkSession, base: str) -> DataFrame:
 # --- the import ---------------------------------------------------------------
 
 def import_notes(spark: SparkSession, base: str) -> DataFrame:
-    """The notes table after importing every fetch run of the feed."""
-    return NoteInputs(spark, base).notes()
+    """The notes table after importing every fetch run of the feed.
+
+    The import writes notes, note_comments and users to a snapshot store;
+    the written notes are returned."""
+    return NoteInputs(spark, base).state().public_notes()
 
 
 def import_note_comments(spark: SparkSession, base: str) -> DataFrame:
