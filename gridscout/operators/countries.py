@@ -102,7 +102,7 @@ def _boxes_containing_grid(df, boxes, lat, lon, out, tol):
     lon_cells = F.when(F.col("west") <= F.col("east"), F.sequence(w0, e0)).otherwise(
         F.concat(F.sequence(w0, F.lit(ncols)), F.sequence(F.lit(-1), e0)))
     cells = (b.withColumn("cy", F.explode(lat_cells))
-             .withColumn("cx", F.pmod(F.explode(lon_cells), F.lit(ncols))))
+             .withColumn("cx", F.explode(F.transform(lon_cells, lambda c: F.pmod(c, F.lit(ncols))))))
     pts = (df.select(F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
            .where(F.col("_plat").isNotNull() & F.col("_plon").isNotNull()).distinct()
            .withColumn("cy", F.floor(F.col("_plat") / GRID_DEG).cast("int"))
