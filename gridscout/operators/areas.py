@@ -144,7 +144,7 @@ def audit(measured: DataFrame, min_area: float = DEFAULT_MIN_AREA) -> DataFrame:
 def export_rows(measured: DataFrame, min_area: float = DEFAULT_MIN_AREA) -> DataFrame:
     """Kept features: computed properties, remaining tags and the closed ring.
 
-    ``area`` (unrounded) and the centroid are kept beside the contract
+    ``area`` (unrounded) and the centroid are kept beside the export
     columns for downstream joins."""
     kept = measured.where(F.col("area_sqm") >= F.lit(min_area))
     props = F.map_filter(F.coalesce(F.col("tags"), F.create_map().cast("map<string,string>")),
