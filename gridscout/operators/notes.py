@@ -29,7 +29,7 @@ from gridscout.functions.text import keyword_hits, note_text
 from gridscout.functions.timeparse import parse_note_time
 from gridscout.operators.countries import assign_country
 from gridscout.schemas import NOTE_COMMENTS, NOTES, NOTE_USERS
-from gridscout.session import checkpoint_root
+from gridscout.operators.stats import global_positions
 
 QUARANTINE_REASONS = ("missing_id", "bad_id", "missing_coordinate", "bad_coordinate",
                       "missing_date", "bad_date")
@@ -224,29 +224,12 @@ def add_new_users(users: DataFrame, names: DataFrame, import_time: Column) -> Da
 
     New ids follow the largest existing id, numbered in display-name order
     (UTF-8 byte order), so a rerun on the same input gives the same ids. The
-    numbering stays distributed: the names are range-partitioned by the sort
-    and numbered in place inside each partition; only one count per partition
-    reaches the driver, to place the partitions one after another."""
-    spark = users.sparkSession
+    numbering is distributed (see ``global_positions``)."""
     new = names.join(users.select("display_name"), "display_name", "left_anti")
     base = users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    checkpoint_root(spark)
-    # written to the shared checkpoint folder, so both uses below see the
-    # same partitions and positions
-    numbered = (new.orderBy(F.col("display_name").cast("binary"))
-                .select("display_name", F.spark_partition_id().alias("pid"),
-                        F.monotonically_increasing_id().alias("mid"))
-                .checkpoint())
-    sizes = sorted((r["pid"], r["n"], r["first"]) for r in numbered.groupBy("pid").agg(
-        F.count(F.lit(1)).alias("n"), F.min("mid").alias("first")).collect())
-    starts, total = [], 0
-    for pid, n, first in sizes:
-        starts.append((pid, total, first))
-        total += n
-    offsets = spark.createDataFrame(
-        starts or [(0, 0, 0)], "pid int, start long, first long")
-    new_rows = numbered.join(F.broadcast(offsets), "pid").select(
-        (F.lit(base) + F.col("start") + F.col("mid") - F.col("first") + 1).cast("bigint").alias("id"),
+    numbered = global_positions(new, [F.col("display_name").cast("binary")])
+    new_rows = numbered.select(
+        (F.lit(base) + F.col("pos") + 1).cast("bigint").alias("id"),
         "display_name", import_time.alias("created_at"), import_time.alias("updated_at"))
     return users.select(*NOTE_USERS.fieldNames()).unionByName(new_rows)
 

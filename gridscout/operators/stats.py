@@ -1,28 +1,51 @@
-"""Order statistics per group that stay distributed for skewed groups.
+"""Order statistics and positions that stay distributed for skewed groups.
+
+``global_positions`` numbers rows in a total order without gathering them in
+one task: a global sort range-partitions the rows, each row is numbered in
+place inside its sorted partition, and only one count per partition reaches
+the driver, to place the partitions one after another.
 
 ``exact_group_median`` does not gather a group's values in one task (as a
 per-group percentile aggregate or a window per group would). The values are
-sorted globally by (group, value), which range-partitions one large group
-across many tasks. Each row's global position then comes from
-``zipWithIndex``, which counts the partitions and numbers them in place.
-A group's first position and size come from one aggregation; the median rows
-are picked by position and averaged.
+sorted globally by (group, value), which spreads one large group over many
+tasks; a group's first position and size come from one aggregation, and the
+median rows are picked by position and averaged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
+
+from gridscout.session import checkpoint_root
+
+
+def global_positions(df: DataFrame, order: list[Column], out: str = "pos") -> DataFrame:
+    """``df`` with ``out``: the 0-based position of each row in ``order``
+    (ties in an arbitrary but fixed order)."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    # written to the shared checkpoint folder, so both uses below see the
+    # same partitions and in-partition numbers
+    numbered = (df.orderBy(*order)
+                .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+                .checkpoint())
+    sizes = sorted((r["_pid"], r["n"], r["first"]) for r in numbered.groupBy("_pid").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect())
+    starts, total = [], 0
+    for pid, n, first in sizes:
+        starts.append((pid, total, first))
+        total += n
+    offsets = spark.createDataFrame(starts or [(0, 0, 0)], "_pid int, _start long, _first long")
+    return (numbered.join(F.broadcast(offsets), "_pid")
+            .withColumn(out, F.col("_start") + F.col("_mid") - F.col("_first"))
+            .drop("_pid", "_mid", "_start", "_first"))
 
 
 def exact_group_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
     """(group, out): the median of non-null ``value`` per group; the mean of
     the two middle values for an even count. NULL group is its own group."""
-    spark = df.sparkSession
     vals = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    ordered = vals.orderBy(F.col("g").asc_nulls_first(), F.col("v").asc())
-    schema = T.StructType([T.StructField("g", df.schema[group].dataType),
-                           T.StructField("v", T.DoubleType()), T.StructField("pos", T.LongType())])
-    indexed = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda t: (t[0][0], t[0][1], t[1])), schema)
+    indexed = global_positions(vals, [F.col("g").asc_nulls_first(), F.col("v").asc()])
     bounds = (indexed.groupBy("g").agg(F.min("pos").alias("start"), F.count(F.lit(1)).alias("n"))
               .withColumnRenamed("g", "bg"))
     rel = F.col("pos") - F.col("start")
