@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from gridscout.functions.lookup import small_rows
 
-BOX_LIMIT = 2_000
+# Boxes tested inline per row up to this many; beyond it the grid-cell join
+BOX_LIMIT = 500
 GRID_DEG = 1.0
 
 BOX_STRUCT = T.StructType([

@@ -106,3 +106,20 @@ SELECT name, tile_idx, CAST(row_number() OVER (PARTITION BY name, tile_idx ORDER
 FROM assigned QUALIFY rank <= 10000"""
 
 TILE_NOTE_ASSIGNMENT_SQL = TILE_NOTE_ASSIGNMENT_SQL + "SELECT id, name, tile_idx FROM assigned"
+
+COUNTRY_HINT_OVERVIEW_SQL = (
+    _SITES_AND_NOTES + ",\n" + _body(validation_sql.REJECTIONS_CTE).replace("units AS (", "vunits AS (", 1)
+    .replace("FROM units u", "FROM vunits u").rstrip() + f""",
+site_country AS (
+  SELECT x.osm_type, x.osm_id, arg_min(b.name, (b.area, b.name)) AS country
+  FROM export x LEFT JOIN box_area b ON {notes_sql.inside_box('x.centroid_lat', 'x.centroid_lon')}
+  GROUP BY x.osm_type, x.osm_id),
+n AS (SELECT country, count(*) AS c FROM notes WHERE is_power_related GROUP BY country),
+r AS (SELECT country, count(DISTINCT id) AS c FROM rejections GROUP BY country),
+s AS (SELECT country, count(*) AS c FROM site_country GROUP BY country),
+k AS (SELECT country FROM n UNION SELECT country FROM r UNION SELECT country FROM s)
+SELECT k.country, coalesce(n.c, 0) AS power_notes, coalesce(r.c, 0) AS rejected_units,
+  coalesce(s.c, 0) AS industrial_sites
+FROM k LEFT JOIN n ON n.country IS NOT DISTINCT FROM k.country
+LEFT JOIN r ON r.country IS NOT DISTINCT FROM k.country
+LEFT JOIN s ON s.country IS NOT DISTINCT FROM k.country""")

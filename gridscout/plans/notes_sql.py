@@ -348,3 +348,14 @@ SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY comments D
   AS INTEGER) AS rank, display_name, comments, opened
 FROM per_author
 QUALIFY rank <= 10"""
+
+POWER_NOTES_PER_RUN_SQL = "WITH " + DICTIONARY_CTE + "," + VALID_CTE + """,
+firsts AS (SELECT note_id, min(run_id) AS run_id FROM valid WHERE len(power_keywords) > 0 GROUP BY note_id),
+per_run AS (SELECT run_id, count(*) AS new_power_notes FROM firsts GROUP BY run_id),
+rows_per_run AS (SELECT run_id, count(*) AS valid_rows FROM valid GROUP BY run_id)
+SELECT p.run_id, p.new_power_notes, r.valid_rows FROM per_run p JOIN rows_per_run r ON r.run_id = p.run_id"""
+
+NEW_POWER_NOTE_ALERTS_SQL = "WITH " + DICTIONARY_CTE + "," + VALID_CTE + """
+SELECT note_id AS id, run_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, power_keywords
+FROM valid WHERE len(power_keywords) > 0
+QUALIFY row_number() OVER (PARTITION BY note_id ORDER BY run_id, n_comments DESC) = 1"""

@@ -74,7 +74,7 @@ GAZ = [("Wide", "Wide", 1, ["-10", "10", "170", "-170"]),  # across the antimeri
        ("NoBox", "NoBox", 1, None)]
 
 
-@pytest.mark.parametrize("limit", [2000, 0])
+@pytest.mark.parametrize("limit", [500, 0])
 def test_country_lookup_small_and_grid_paths(spark, monkeypatch, limit):
     monkeypatch.setattr(countries, "BOX_LIMIT", limit)
     boxes = countries.country_boxes(spark.createDataFrame(GAZ, GAZETTEER))
