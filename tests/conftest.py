@@ -17,9 +17,9 @@ def spark():
         "spark.driver.memory": "4g",
     })
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         # tests run in local mode: a folder of their own stands in for the shared one
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gridscout-tests-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridscout-tests-"))
     yield s
 
 
