@@ -34,6 +34,32 @@ def distinct_elements(osm: DataFrame) -> DataFrame:
     return osm.where(F.col("type").isin("way", "relation")).dropDuplicates(["type", "id"])
 
 
+def resolve_way_geometry(elements: DataFrame) -> DataFrame:
+    """Fill the geometry of ways that carry only node references.
+
+    Area queries can return ways as node ids without coordinates; the
+    coordinates then come from the node elements of the same answer. Each
+    reference is joined to its node by id and the vertices are put back in
+    reference order. A way keeps its own geometry when it has one; a way
+    with a reference to a node that is absent gets no geometry. A way has a
+    bounded number of nodes, so regrouping its vertices is a small group."""
+    nodes = (elements.where((F.col("type") == "node") & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+             .select(F.col("id").alias("node_id"), "lat", "lon").dropDuplicates(["node_id"]))
+    bare = elements.where((F.col("type") == "way") & F.col("geometry").isNull() & F.col("nodes").isNotNull())
+    refs = bare.select("id", F.posexplode("nodes").alias("pos", "node_id"))
+    placed = refs.join(nodes, "node_id", "left")
+    rebuilt = (placed.groupBy("id")
+               .agg(F.array_sort(F.collect_list(F.struct("pos", "lat", "lon"))).alias("pts"),
+                    F.count(F.lit(1)).alias("n"), F.count("lat").alias("found"))
+               .select(F.col("id").alias("_way"),
+                       F.when(F.col("n") == F.col("found"),
+                              F.transform("pts", lambda p: F.struct(p["lat"].alias("lat"), p["lon"].alias("lon"))))
+                       .alias("_geometry")))
+    is_bare = (F.col("type") == "way") & F.col("geometry").isNull()
+    joined = elements.join(rebuilt, is_bare & (F.col("id") == F.col("_way")), "left")
+    return joined.withColumn("geometry", F.coalesce(F.col("geometry"), F.col("_geometry"))).drop("_way", "_geometry")
+
+
 def _points(el_type: Column) -> Column:
     member_pts = F.flatten(F.transform(F.coalesce(F.col("members"), F.array()),
                                        lambda m: F.coalesce(m["geometry"], F.array())))
