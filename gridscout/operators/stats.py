@@ -14,7 +14,7 @@ median rows are picked by position and averaged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from gridscout.session import checkpoint_root
 
@@ -53,3 +53,22 @@ def exact_group_median(df: DataFrame, group: str, value: str, out: str = "median
     hi = F.ceil((F.col("n") - 1) / 2)
     picked = indexed.join(bounds, F.col("g").eqNullSafe(F.col("bg"))).where((rel == lo) | (rel == hi))
     return picked.groupBy("g").agg(F.avg("v").alias(out)).withColumnRenamed("g", group)
+
+
+TOP_K_SALTS = 32
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, salt_by: str,
+                    out: str = "rank", salts: int = TOP_K_SALTS) -> DataFrame:
+    """The first ``k`` rows of each group in ``order`` (which must be a total
+    order), numbered from 1 in ``out``.
+
+    Ranked in two stages so that a group holding a large share of all rows is
+    not sorted by one task: rows are spread over ``salts`` sub-groups by a
+    hash of ``salt_by``, each keeps its own first k, and only those (at most
+    salts x k rows per group) are ranked per group."""
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts)))
+    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order)))
+    kept = first.where(F.col("_r") <= k).drop("_salt", "_r")
+    ranked = kept.withColumn(out, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int"))
+    return ranked.where(F.col(out) <= k)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gridscout.functions import geo
 from gridscout.functions.text import contains_any_ci
@@ -17,7 +17,7 @@ from gridscout.operators import notes as N
 from gridscout.operators import tiles as TL
 from gridscout.operators.countries import assign_country
 from gridscout.operators.keywords import keyword_catalog as _catalog
-from gridscout.operators.stats import exact_group_median
+from gridscout.operators.stats import exact_group_median, top_k_per_group
 from gridscout.plans.context import NoteInputs
 
 # Words the note reports look for in comment bodies, matched as
@@ -327,9 +327,9 @@ def top_note_reporters(spark: SparkSession, base: str, k: int = 10) -> DataFrame
                   .agg(F.count(F.lit(1)).alias("comments"),
                        F.count_if(F.col("event") == "opened").alias("opened")))
     named = per_author.join(st.users.select(F.col("id").alias("author_id"), "display_name"), "author_id")
-    w = Window.partitionBy("country").orderBy(F.col("comments").desc(), F.col("display_name").cast("binary"))
-    return (named.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("country", F.col("rank").cast("int").alias("rank"), "display_name", "comments", "opened"))
+    order = [F.col("comments").desc(), F.col("display_name").cast("binary").asc()]
+    ranked = top_k_per_group(named, ["country"], order, k, salt_by="display_name")
+    return ranked.select("country", "rank", "display_name", "comments", "opened")
 
 
 def approx_distinct_reporters_by_country(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:

@@ -8,7 +8,6 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from gridscout.functions import geo
 from gridscout.operators import countries, spatial, stats, tiles
 from gridscout.schemas import GAZETTEER
 
