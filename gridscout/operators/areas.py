@@ -69,8 +69,13 @@ def _points(el_type: Column) -> Column:
 def _overlaps(box: tuple[float, float, float, float]) -> Column:
     south, west, north, east = box
     env = geo.ring_envelope(_points(F.col("type")))
-    return ((env["min_lat"] <= F.lit(north)) & (env["max_lat"] >= F.lit(south))
-            & (env["min_lon"] <= F.lit(east)) & (env["max_lon"] >= F.lit(west)))
+    lat_ok = (env["min_lat"] <= F.lit(north)) & (env["max_lat"] >= F.lit(south))
+    if west <= east:
+        lon_ok = (env["min_lon"] <= F.lit(east)) & (env["max_lon"] >= F.lit(west))
+    else:
+        # a box across the antimeridian: [west, 180] and [-180, east]
+        lon_ok = (env["max_lon"] >= F.lit(west)) | (env["min_lon"] <= F.lit(east))
+    return lat_ok & lon_ok
 
 
 def select_industrial(elements: DataFrame, box: tuple[float, float, float, float] | None = None) -> DataFrame:

@@ -90,3 +90,18 @@ def test_selection_members_and_largest_ring(spark):
     assert m[("way", 5)].area_sqm is None
     assert len(m[("relation", 9)].ring) == len(BIG)  # the inner ring has more vertices and wins
     assert m[("way", 4)].area_sqm > m[("way", 1)].area_sqm
+
+
+def test_box_filter_edges_and_antimeridian(spark):
+    ind = {"landuse": "industrial"}
+    rows = [_way(1, ind, SQ), _way(2, ind, [(p[0], p[1] + 179.985) for p in SQ]),
+            _way(3, ind, [(p[0] + 10, p[1]) for p in SQ])]
+    osm = A.distinct_elements(spark.createDataFrame(rows, OSM_ELEMENT))
+
+    def ids(box):
+        return sorted(r.id for r in A.select_industrial(osm, box).collect())
+
+    assert ids((0.01, 0.01, 1.0, 1.0)) == [1]          # touching a corner counts
+    assert ids((-1.0, 179.99, 1.0, -179.0)) == [2]      # across the antimeridian
+    assert ids((5.0, -1.0, 20.0, 1.0)) == [3]
+    assert ids(None) == [1, 2, 3]
