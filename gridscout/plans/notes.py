@@ -123,19 +123,18 @@ def note_tile_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def note_import_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Totals of an import over the whole feed."""
+    """Totals of an import over the whole feed, in one pass over the feed:
+    runs, valid rows, power-related valid rows and their share."""
     ni = NoteInputs(spark, base)
-    checked = N.with_checks(ni.feed)
-    valid = checked.where(F.col("reason").isNull())
-    tagged = N.with_power_tags(valid, ni.keywords)
-    runs = ni.feed.agg(F.count_distinct("run_id").alias("runs"))
-    totals = tagged.agg(F.count(F.lit(1)).alias("total_notes"),
-                        F.count_if("is_power_related").alias("power_notes"))
+    tagged = N.with_power_tags(N.with_checks(ni.feed), ni.keywords)
+    valid = F.col("reason").isNull()
+    totals = tagged.agg(F.count_distinct("run_id").alias("runs"),
+                        F.count_if(valid).alias("total_notes"),
+                        F.count_if(valid & F.col("is_power_related")).alias("power_notes"))
     pct = F.when(F.col("total_notes") == 0, F.lit(0.0)).otherwise(
         F.round(F.lit(100.0) * F.col("power_notes") / F.col("total_notes"), 1))
-    return (runs.crossJoin(totals)
-            .select("runs", "total_notes", "power_notes", pct.alias("power_percent"),
-                    F.lit(len(ni.keywords)).cast("bigint").alias("keyword_count")))
+    return totals.select("runs", "total_notes", "power_notes", pct.alias("power_percent"),
+                         F.lit(len(ni.keywords)).cast("bigint").alias("keyword_count"))
 
 
 def note_thread_changes(spark: SparkSession, base: str) -> DataFrame:
