@@ -8,7 +8,6 @@ no web UI.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,16 +64,3 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 
 def path_join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so local helpers can open the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_fs(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or not ("://" in path)
-
-
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)
