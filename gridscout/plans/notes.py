@@ -375,3 +375,21 @@ def adaptive_note_tiles(spark: SparkSession, base: str, cap: int = 10_000, max_d
     ni = NoteInputs(spark, base)
     n = _degrees(ni.notes()).select("lat", "lon")
     return TL.adaptive_tiles(n, ni.boxes, cap, max_depth)
+
+
+def note_keyword_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Power notes per dictionary language of the keywords found in them.
+
+    A note counts for every language (en, es, fr, ru, zh, ar, tech, or 'file'
+    for the extra keyword file) of which it holds at least one distinct found
+    keyword; keywords counts those (note, keyword) pairs. Unlike the label
+    rule of keyword_language_distribution, which looks for five marker words,
+    this reads the language of each dictionary entry. The dictionary is
+    size-checked before it is broadcast."""
+    ni = NoteInputs(spark, base)
+    ni.keywords  # raises when the dictionary exceeds its bound
+    langs = ni.dictionary.select("keyword", "lang").distinct()
+    found = (ni.notes().where(F.col("is_power_related"))
+             .select("id", F.explode(F.array_distinct("power_keywords")).alias("keyword")))
+    pairs = found.join(F.broadcast(langs), "keyword")
+    return pairs.groupBy("lang").agg(F.count_distinct("id").alias("notes"), F.count(F.lit(1)).alias("keywords"))

@@ -359,3 +359,9 @@ NEW_POWER_NOTE_ALERTS_SQL = "WITH " + DICTIONARY_CTE + "," + VALID_CTE + """
 SELECT note_id AS id, run_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, power_keywords
 FROM valid WHERE len(power_keywords) > 0
 QUALIFY row_number() OVER (PARTITION BY note_id ORDER BY run_id, n_comments DESC) = 1"""
+
+NOTE_KEYWORD_LANGUAGES_SQL = NOTES_CTE + """,
+found AS (SELECT DISTINCT id, unnest(power_keywords) AS keyword FROM notes WHERE is_power_related),
+langs AS (SELECT DISTINCT keyword, lang FROM dictionary)
+SELECT l.lang, count(DISTINCT f.id) AS notes, count(*) AS keywords
+FROM found f JOIN langs l ON l.keyword = f.keyword GROUP BY l.lang"""
