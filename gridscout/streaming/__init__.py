@@ -3,15 +3,16 @@
 The note feed arrives as files, one or more per fetch run, in a landing
 folder. Each job reads that folder as a file stream and handles every
 micro-batch with ``foreachBatch``; its state lives in a versioned snapshot
-store keyed by the batch id, so a batch replayed after a restart rewrites
-the same version and never applies twice.
+store keyed by the batch id, so a batch replayed after a restart writes a
+new attempt of the same version (readers take the latest committed one) and
+never applies twice.
 """
 
 from gridscout.streaming.feed import read_feed_stream
 from gridscout.streaming.notes import (
-    NOTE_STORE_SCHEMAS, alert_stream, first_power_runs, load_state, power_run_stream,
-    save_state, upsert_stream,
+    ALERT_SCHEMAS, NOTE_STORE_SCHEMAS, POWER_RUN_SCHEMAS, alert_stream, first_power_runs, load_state,
+    power_run_stream, read_alerts, save_state, upsert_stream,
 )
 
-__all__ = ["read_feed_stream", "NOTE_STORE_SCHEMAS", "alert_stream", "first_power_runs",
-           "load_state", "power_run_stream", "save_state", "upsert_stream"]
+__all__ = ["read_feed_stream", "ALERT_SCHEMAS", "NOTE_STORE_SCHEMAS", "POWER_RUN_SCHEMAS", "alert_stream",
+           "first_power_runs", "load_state", "power_run_stream", "read_alerts", "save_state", "upsert_stream"]
