@@ -48,10 +48,10 @@ def shingle_sets(batch: pa.RecordBatch, text: str, size: int) -> Iterator[np.nda
                 row = np.sort(grams[lo:hi - size + 1])
                 yield row[np.flatnonzero(np.diff(row, prepend=~row[:1]))]
             elif hi > lo:  # fewer words than a shingle: the whole sequence is one
-                one = np.uint64(hi - lo)
+                one = np.array([hi - lo], np.uint64)
                 for x in h[lo:hi]:
-                    one = mix(np.array([one * np.uint64(3) + x]))[0]
-                yield np.array([one])
+                    one = mix(one * np.uint64(3) + x)
+                yield one
             else:
                 yield h[:0]
 
