@@ -47,11 +47,11 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     common = scratch.keep(recipes.groupBy(*recipe).count().filter("count > 1").drop("count"))
     sharing = recipes.filter("size > 0").join(common, recipe, "left_semi").select("id", *recipe).distinct()
     same_id = F.col("d.id").eqNullSafe(F.col("s.id"))
-    chunk = (docs.alias("d").join(sharing.alias("s"), same_id)
-             .select(*recipe, _chunks(_bare(F.col("text"))).alias("list"))
-             # texts that only share the id of a row with this recipe
-             .filter((F.size("list") == F.col("size"))
-                     & (F.xxhash64(F.transform("list", lambda c: F.xxhash64(c))) == F.col("recipe")))
+    # written before it is filtered, lest the recipe becomes a join key that every text has to be cut for
+    lists = scratch.keep(docs.alias("d").join(sharing.alias("s"), same_id)
+                         .select(*recipe, _chunks(_bare(F.col("text"))).alias("list")))
+    chunk = (lists.filter((F.size("list") == F.col("size"))  # else a text that only shares its id with such a row
+                          & (F.xxhash64(F.transform("list", lambda c: F.xxhash64(c))) == F.col("recipe")))
              .select(*recipe, F.posexplode("list").alias("place", "chunk")))
     # recipes in which one identifier stands for different chunks; their documents are told apart by digest
     unsure = scratch.keep(chunk.groupBy(*recipe, "place").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b"))
