@@ -27,12 +27,9 @@ from gridscout.llm.scratch import Scratch
 from gridscout.llm.textblocks import NOT_SPACE, blocks, mix, text_column, words
 
 BANDS, ROWS = 26, 5  # finds a pair of similarity 0.8 with probability 0.99997
-_SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
-_PIECE = 2048
-# two bits of each coordinate, 26 coordinates to a 64-bit number; pairs of the least similarity
-# asked for differ in more of them than allowed with a probability under one in a million
-_PLACES = 4 ** np.arange(BANDS, dtype=np.uint64)
-_ODD_BITS = int(_PLACES.sum())
+_PIECE = 1 << 18
+# the last bit of each coordinate makes a sketch; a finer one of more coordinates is kept for members of shared buckets
+FINE = 2048
 
 
 def shingle_sets(batch: pa.RecordBatch, text: str, size: int) -> Iterator[np.ndarray]:
@@ -65,12 +62,12 @@ def _second_permutation(x: np.ndarray) -> None:
     x ^= x >> np.uint32(16)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     """All coordinates from one scattering and one permutation read at shifted places."""
     scattered = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(_SHIFTS), 0xFFFFFFFF, np.uint32)
-    for lo in range(0, len(scattered), _PIECE):
-        x = scattered[None, lo:lo + _PIECE] - _SHIFTS
+    least, shifts = np.full(size, 0xFFFFFFFF, np.uint32), np.arange(size, dtype=np.uint32)[:, None]
+    for lo in range(0, len(scattered), _PIECE // size):
+        x = scattered[None, lo:lo + _PIECE // size] - shifts
         _second_permutation(x)
         np.minimum(least, x.min(axis=1), out=least)
     return least
@@ -85,19 +82,18 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 
 def sketches(least: np.ndarray) -> np.ndarray:
-    """For each signature (row) two bits of every coordinate, packed into ROWS numbers."""
-    low = (least & np.uint32(3)).astype(np.uint64).reshape(-1, ROWS, BANDS)
-    return (low * _PLACES).sum(axis=2, dtype=np.uint64)
+    """For each signature (row) the last bit of every coordinate, 64 coordinates to a number."""
+    bits = np.pad((least & np.uint32(1)).astype(np.uint8), ((0, 0), (0, -least.shape[1] % 64)))
+    return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def _may_match(percent: int) -> str:
-    """SQL condition on two bucket members (n, bits) and (n2, bits2): false only where they can't be similar enough."""
-    places = BANDS * ROWS
-    differ = 0.75 * (1 - percent / 100)
-    allowed = int(places * differ + 5 * (places * differ * (1 - differ)) ** 0.5 + 1)
-    count = " + ".join(f"bit_count(((bits[{k}] ^ bits2[{k}]) | shiftright(bits[{k}] ^ bits2[{k}], 1)) & {_ODD_BITS}L)"
-                       for k in range(ROWS))
-    return f"100 * least(n, n2) >= {percent} * greatest(n, n2) AND {count} <= {allowed}"
+def _allowed(percent: int, places: int) -> int:
+    """In how many bits the sketches of documents of the least similarity asked for may differ.
+
+    Such a pair exceeds it with a probability under one in a million.
+    """
+    differ = (1 - percent / 100) / 2
+    return int(places * differ + 5 * (places * differ * (1 - differ)) ** 0.5 + 1)
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
@@ -124,11 +120,12 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.astype(np.int64) for s in shingle_sets(batch, "text", size)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))],
-                                             names=["id", "shingles"])
+            sets = list(shingle_sets(batch, "text", size))
+            fine = sketches(np.array([signature(s, FINE) for s in sets], np.uint32).reshape(-1, FINE))
+            sets = pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), sets, _lists(fine)], names=["id", "shingles", "fine"])
 
-    return docs.mapInArrow(run, "id long, shingles array<long>")
+    return docs.mapInArrow(run, "id long, shingles array<long>, fine array<long>")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -167,7 +164,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
                 .filter(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b"))
 
-    may_match = F.expr(_may_match(percent))
+    differ = " + ".join(f"bit_count(bits[{k}] ^ bits2[{k}])" for k in range(-(-BANDS * ROWS // 64)))
+    may_match = F.expr(f"100 * least(n, n2) >= {percent} * greatest(n, n2) AND {differ} <= {_allowed(percent, BANDS * ROWS)}")
+    fine_match = F.expr("aggregate(zip_with(fine, fine2, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x) <= "
+                        f"{_allowed(percent, FINE)}")
     partner = [F.col(c).alias(f"{c}2") for c in ("id", "n", "bits")]
     first = shared.filter("id = centre").select("key", *partner).distinct()
     links = scratch.keep(confirmed(shared.filter("id != centre").join(first, "key").filter(may_match)))
@@ -181,13 +181,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         size, left = apart.agg(F.count("*"), F.coalesce(F.sum("m"), F.lit(0))).first()
         if left == 0:
             break
-        others = named.select("key", *partner, F.col("own").alias("own2"))
+        # a finer sketch and the keys, so that a pair comes up once only, in its first common bucket
+        more_of = sets.select("id", "fine").join(classes.select(F.col("first").alias("id"), "keys"), "id")
+        apart_fine = apart.join(more_of, "id")
+        others = named.join(apart.select("key").distinct(), "key", "left_semi").join(more_of, "id").select(
+            "key", *partner, F.col("own").alias("own2"), F.col("fine").alias("fine2"), F.col("keys").alias("keys2"))
         # as long as single centres join most of those apart, draw one more for each bucket; then compare them with all
         last = before is not None and 2 * left > before or left <= 4 * size
         if not last:
-            drawn = F.min(F.struct(F.xxhash64("id2", F.lit(left)).alias("h"), "id2", "n2", "bits2", "own2")).alias("c")
+            drawn = F.min(F.struct(F.xxhash64("id2", F.lit(left)).alias("h"), "id2", "n2", "bits2", "own2", "fine2", "keys2")).alias("c")
             others = others.groupBy("key").agg(drawn).select("key", "c.*")
-        more = apart.join(others, "key").filter("own != own2").filter(may_match)
+        earlier = "slice({0}, 1, array_position({0}, key) - 1)"
+        more = (apart_fine.join(others, "key").filter("own != own2").filter(may_match)
+                .filter(fine_match))
+        if last:
+            more = more.filter(f"NOT arrays_overlap({earlier.format('keys')}, {earlier.format('keys2')})")
         links = scratch.keep(links.union(confirmed(more)))
         if last:
             groups = connected_components(links, scratch)
