@@ -262,7 +262,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
         restorer = Restorer(known.counts)
         for batch in batches:
             logit = known.slope * _sums(text_column(batch, text_col), restorer, known) + known.offset
-            scores = 1 / (1 + np.exp(-np.clip(logit, -700, 700)))
+            scores = np.where(np.isneginf(logit), 0.0, 1 / (1 + np.exp(-np.clip(logit, -700, 700))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              names=[*batch.schema.names, "score"])
 
