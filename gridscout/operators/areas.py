@@ -2,11 +2,11 @@
 
 Pipeline (all narrow except the copy removal and the member-way lookup):
 
-1. ``distinct_elements``: ways and relations once per (type, id); nodes are
-   never selected, so they are dropped before the shuffle.
-2. ``select_industrial``: ways and relations with ``landuse=industrial``
+1. ``select_industrial``: ways and relations with ``landuse=industrial``
    (exact value), optionally whose point envelope overlaps a box, plus the
    member ways of selected relations (reason ``member``).
+2. ``distinct_elements``: of what is selected, ways and relations once per
+   (type, id).
 3. ``element_ring``: a way's own geometry; for a relation the member ring
    with most points (outers first, so they win ties).
 4. ``measure``: centroid, UTM zone, EPSG code and area of every ring.
@@ -79,10 +79,13 @@ def _overlaps(box: tuple[float, float, float, float]) -> Column:
 
 
 def select_industrial(elements: DataFrame, box: tuple[float, float, float, float] | None = None) -> DataFrame:
-    """Selected elements with ``reason`` 'tagged' or 'member'.
+    """Selected elements with ``reason`` 'tagged' or 'member', each once.
+
+    Repeated rows are copies, so they are removed only after the selection.
 
     ``box`` is (south, west, north, east); edges inclusive."""
     tagged = elements.where(F.try_element_at(F.col("tags"), F.lit("landuse")) == "industrial")
+    tagged = distinct_elements(tagged)
     if box is not None:
         tagged = tagged.where(F.coalesce(_overlaps(box), F.lit(False)))
     refs = (tagged.where(F.col("type") == "relation")
@@ -92,7 +95,7 @@ def select_industrial(elements: DataFrame, box: tuple[float, float, float, float
     tagged_ways = tagged.where(F.col("type") == "way").select("id")
     members = (elements.where(F.col("type") == "way")
                .join(refs, "id", "left_semi")
-               .join(tagged_ways, "id", "left_anti"))
+               .join(tagged_ways, "id", "left_anti").dropDuplicates(["id"]))
     return (tagged.withColumn("reason", F.lit("tagged"))
             .unionByName(members.withColumn("reason", F.lit("member"))))
 

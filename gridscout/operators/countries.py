@@ -2,25 +2,15 @@
 
 ``country_boxes`` resolves each name to the box of its best gazetteer hit.
 ``boxes_containing`` labels every point with the boxes that contain it,
-smallest box first. A gazetteer is small and bounded (one row per country
-name), so within ``BOX_LIMIT`` boxes the lookup is one constant expression per
-box evaluated in the point rows: a narrow projection, no join, no shuffle.
-Beyond the limit the same result comes from an equi-join on one-degree grid
-cells followed by the exact test, which scales with the number of boxes.
+smallest box first. A gazetteer has one row per country name, so the lookup is
+one constant expression per box evaluated in the point rows: a narrow
+projection, no join, no shuffle.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from gridscout.functions.lookup import small_rows
-
-# Boxes tested inline per row up to this many; beyond it the grid-cell join
-BOX_LIMIT = 500
-GRID_DEG = 1.0
-
 BOX_STRUCT = T.StructType([
     T.StructField("name", T.StringType()), T.StructField("south", T.DoubleType()),
     T.StructField("north", T.DoubleType()), T.StructField("west", T.DoubleType()),
@@ -63,9 +53,7 @@ def boxes_containing(df: DataFrame, boxes: DataFrame, lat: str, lon: str,
     by area then name. Boxes across the antimeridian (west > east) contain
     longitudes >= west or <= east."""
     valid = boxes.where(F.col("south").isNotNull()).select("name", "south", "north", "west", "east")
-    rows = small_rows(valid, BOX_LIMIT)
-    if rows is None:
-        return _boxes_containing_grid(df, valid, lat, lon, out, tol)
+    rows = valid.collect()
     entries = sorted(
         ((_python_area(r.south, r.north, r.west, r.east), r.name, r) for r in rows),
         key=lambda t: (t[0], t[1]))
@@ -92,41 +80,6 @@ def boxes_containing(df: DataFrame, boxes: DataFrame, lat: str, lon: str,
         out, F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(), F.col(out)).otherwise(empty))
 
 
-def _boxes_containing_grid(df, boxes, lat, lon, out, tol):
-    """Distributed form of ``boxes_containing`` for large box tables."""
-    b = boxes.withColumn("area", box_area_deg(F.col("south"), F.col("north"), F.col("west"), F.col("east")))
-    lat_cells = F.sequence(F.floor((F.col("south") - tol) / GRID_DEG).cast("int"),
-                           F.floor((F.col("north") + tol) / GRID_DEG).cast("int"))
-    ncols = int(math.ceil(360.0 / GRID_DEG))
-    w0 = F.floor((F.col("west") - tol + 180.0) / GRID_DEG).cast("int")
-    e0 = F.floor((F.col("east") + tol + 180.0) / GRID_DEG).cast("int")
-    lon_cells = F.when(F.col("west") <= F.col("east"), F.sequence(w0, e0)).otherwise(
-        F.concat(F.sequence(w0, F.lit(ncols)), F.sequence(F.lit(-1), e0)))
-    cells = (b.withColumn("cy", F.explode(lat_cells))
-             .withColumn("cx", F.explode(F.transform(lon_cells, lambda c: F.pmod(c, F.lit(ncols))))))
-    pts = (df.select(F.col(lat).alias("_plat"), F.col(lon).alias("_plon"))
-           .where(F.col("_plat").isNotNull() & F.col("_plon").isNotNull()).distinct()
-           .withColumn("cy", F.floor(F.col("_plat") / GRID_DEG).cast("int"))
-           .withColumn("cx", F.pmod(F.floor((F.col("_plon") + 180.0) / GRID_DEG).cast("int"), F.lit(ncols))))
-    la, lo = F.col("_plat"), F.col("_plon")
-    inside = ((la >= F.col("south") - tol) & (la <= F.col("north") + tol) & F.when(
-        F.col("west") > F.col("east"), (lo >= F.col("west") - tol) | (lo <= F.col("east") + tol))
-        .otherwise((lo >= F.col("west") - tol) & (lo <= F.col("east") + tol)))
-    matched = (pts.join(cells, ["cy", "cx"]).where(inside)
-               .select("_plat", "_plon", "name", "south", "north", "west", "east", "area")
-               .dropDuplicates(["_plat", "_plon", "name"]))
-    per_point = matched.groupBy("_plat", "_plon").agg(
-        F.array_sort(F.collect_list(F.struct("area", "name", "south", "north", "west", "east"))).alias("_b"))
-    per_point = per_point.select(
-        "_plat", "_plon",
-        F.transform("_b", lambda x: F.struct(x["name"].alias("name"), x["south"].alias("south"),
-                                             x["north"].alias("north"), x["west"].alias("west"),
-                                             x["east"].alias("east"), x["area"].alias("area"))).alias(out))
-    joined = df.join(per_point, (F.col(lat) == F.col("_plat")) & (F.col(lon) == F.col("_plon")), "left")
-    return (joined.withColumn(out, F.coalesce(F.col(out), F.array().cast(T.ArrayType(BOX_STRUCT))))
-            .drop("_plat", "_plon"))
-
-
 def assign_country(df: DataFrame, boxes: DataFrame, lat: str, lon: str, out: str = "country") -> DataFrame:
     """Label each row with the smallest containing box's name (ties by name)."""
     tmp = "_country_boxes"

@@ -11,11 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from gridscout.functions.lookup import small_rows
-
-# Upper bound on the dictionary size that is turned into constant expressions.
-DICTIONARY_LIMIT = 20_000
-
 _BLANKS = "^[ \t]+|[ \t]+$"
 
 
@@ -35,10 +30,8 @@ def keyword_dictionary(builtin: DataFrame, extra: DataFrame | None = None) -> Da
 
 
 def dictionary_keywords(dictionary: DataFrame) -> list[str]:
-    """The dictionary as an ordered Python list, after a size check."""
-    rows = small_rows(dictionary.select("position", "keyword"), DICTIONARY_LIMIT)
-    if rows is None:
-        raise ValueError(f"keyword dictionary larger than {DICTIONARY_LIMIT} entries")
+    """The dictionary, a table of fixed size, as an ordered Python list."""
+    rows = dictionary.select("position", "keyword").collect()
     return [r["keyword"] for r in sorted(rows, key=lambda r: r["position"])]
 
 

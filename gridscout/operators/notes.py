@@ -45,6 +45,10 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.regexp_replace(c, _WS, "") == "")
 
 
+def _missing(text: Column) -> Column:
+    return text.isNull() | (text == "")
+
+
 def with_checks(feed: DataFrame) -> DataFrame:
     """Add parsed fields (note_id, lat, lon, created_row) and ``reason``, the
     first failed check or NULL for a valid row."""
@@ -59,7 +63,7 @@ def with_checks(feed: DataFrame) -> DataFrame:
                      created.alias("created_row"))
     reason = (F.when(_blank(F.col("id")), "missing_id")
               .when(F.col("note_id").isNull(), "bad_id")
-              .when(_blank(F.col("_lat")) | _blank(F.col("_lon")), "missing_coordinate")
+              .when(_missing(F.col("_lat")) | _missing(F.col("_lon")), "missing_coordinate")
               .when(F.col("lat").isNull() | F.col("lon").isNull(), "bad_coordinate")
               .when(F.col("date_created").isNull() | (F.col("date_created") == ""), "missing_date")
               .when(F.col("created_row").isNull(), "bad_date"))
@@ -102,11 +106,10 @@ def with_lifecycle(df: DataFrame) -> DataFrame:
 def with_power_tags(df: DataFrame, keywords: list[str]) -> DataFrame:
     """power_keywords (found dictionary entries, in order) and the flag.
 
-    The note text is its own column, so it is built once per row and not
-    once per keyword."""
-    staged = df.withColumn("_note_text", note_text(comment_list(df)))
-    hits = keyword_hits(F.col("_note_text"), keywords)
-    return (staged.withColumn("power_keywords", hits).drop("_note_text")
+    The note text is bound once, so that it is built once per row and not once
+    per keyword, also where a filter on the flag is pushed down."""
+    hits = geo.let(note_text(comment_list(df)), lambda text: keyword_hits(text, keywords))
+    return (df.withColumn("power_keywords", hits)
             .withColumn("is_power_related", F.size("power_keywords") > 0))
 
 

@@ -61,7 +61,7 @@ site_country AS (
   FROM export x LEFT JOIN box_area b ON {notes_sql.inside_box('x.centroid_lat', 'x.centroid_lon')}
   GROUP BY x.osm_type, x.osm_id, x.area)
 SELECT country, count(*) AS sites, sum(area) AS total_sqm,
-  arg_max(osm_id, (area, CASE WHEN osm_type = 'way' THEN 0 ELSE -1 END, -osm_id)) AS largest_id
+  arg_max(osm_id, (area, CASE WHEN osm_type = 'relation' THEN 0 ELSE -1 END, -osm_id)) AS largest_id
 FROM site_country GROUP BY country"""
 
 _HAVERSINE = ("2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians(n.lat - r.lat) / 2), 2) + "

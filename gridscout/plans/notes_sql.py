@@ -54,7 +54,7 @@ checked AS (
   SELECT *, CASE
     WHEN id IS NULL OR {_trim('id')} = '' THEN 'missing_id'
     WHEN note_id IS NULL THEN 'bad_id'
-    WHEN _lat IS NULL OR {_trim('_lat')} = '' OR _lon IS NULL OR {_trim('_lon')} = '' THEN 'missing_coordinate'
+    WHEN _lat IS NULL OR _lat = '' OR _lon IS NULL OR _lon = '' THEN 'missing_coordinate'
     WHEN lat IS NULL OR lon IS NULL THEN 'bad_coordinate'
     WHEN date_created IS NULL OR date_created = '' THEN 'missing_date'
     WHEN created_row IS NULL THEN 'bad_date' END AS reason

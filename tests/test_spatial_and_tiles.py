@@ -73,14 +73,24 @@ GAZ = [("Wide", "Wide", 1, ["-10", "10", "170", "-170"]),  # across the antimeri
        ("NoBox", "NoBox", 1, None)]
 
 
-@pytest.mark.parametrize("limit", [500, 0])
-def test_country_lookup_small_and_grid_paths(spark, monkeypatch, limit):
-    monkeypatch.setattr(countries, "BOX_LIMIT", limit)
+def test_country_lookup(spark):
     boxes = countries.country_boxes(spark.createDataFrame(GAZ, GAZETTEER))
-    pts = [(1, 1.0, 176.0), (2, 1.0, -175.0), (3, 6.0, 176.0), (4, 20.5, 0.3), (5, 50.0, 50.0), (6, 10.0, 170.0)]
+    pts = [(1, 1.0, 176.0), (2, 1.0, -175.0), (3, 6.0, 176.0), (4, 20.5, 0.3), (5, 50.0, 50.0), (6, 10.0, 170.0),
+           (7, 6.0, 300.0)]  # east of a crossing box's west edge
     df = spark.createDataFrame(pts, "id int, lat double, lon double")
     got = {r.id: r.country for r in countries.assign_country(df, boxes, "lat", "lon").collect()}
-    assert got == {1: "Inner", 2: "Wide", 3: "Wide", 4: "Flat", 5: None, 6: "Wide"}
+    assert got == {1: "Inner", 2: "Wide", 3: "Wide", 4: "Flat", 5: None, 6: "Wide", 7: "Wide"}
+
+
+def test_box_without_height_has_one_row_of_tiles(spark):
+    boxes = countries.country_boxes(spark.createDataFrame([("Line", "Line", 1, ["5", "5", "0", "1"])], GAZETTEER))
+    points = spark.createDataFrame([(1, 5.0, 0.2), (2, 5.0, 0.7), (3, 6.0, 0.2)], "id int, lat double, lon double")
+    points = points.withColumn("updated_at", F.timestamp_seconds("id"))
+    assigned = tiles.assign_to_tiles(points, boxes)
+    assert {(r.id, r.tile_idx) for r in assigned.collect()} == {(1, 0), (2, 1)}
+    assert tiles.top_notes_per_tile(assigned, 1).count() == 2
+    adaptive = tiles.adaptive_tiles(points, boxes, cap=1, max_depth=3).collect()
+    assert sum(r.notes for r in adaptive) == 2 and all(r.notes <= 1 for r in adaptive)
 
 
 def test_country_tiles_cover_box_and_number_lon_major(spark):
