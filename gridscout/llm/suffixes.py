@@ -98,7 +98,18 @@ def anchored(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
 
 
 def repeats(stretches: list[bytes], starts: np.ndarray, size: int) -> np.ndarray:
-    """Which of the first starts[k] strings of each stretch k occur earlier, stretches being in order."""
+    """Which of the first starts[k] strings of each stretch k occur earlier, stretches being in order.
+
+    A stretch equal to an earlier one repeats as a whole, so only distinct ones are sorted.
+    """
+    first: dict[bytes, int] = {}
+    new = np.array([first.setdefault(s, k) == k for k, s in enumerate(stretches)])
+    again = np.ones(int(starts.sum()), bool)
+    again[np.repeat(new, starts)] = _repeats_among(list(first), starts[new], size)
+    return again
+
+
+def _repeats_among(stretches: list[bytes], starts: np.ndarray, size: int) -> np.ndarray:
     lengths = np.array([len(s) for s in stretches])
     begin = np.cumsum(lengths + 1) - lengths - 1
     data = np.frombuffer(b"\0".join(stretches) + b"\0", np.uint8)
