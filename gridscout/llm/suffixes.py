@@ -2,11 +2,15 @@
 
 All strings of 100 bytes that are equal share the same anchor: of their 32-byte
 pieces, the one with the least hash. The stretches of text around anchors that
-occur once can't repeat and drop out. The others are dealt out by anchor, and
-each task sorts the suffixes of its stretches: those at two of three places by
-triples, named and sorted recursively, then the remaining ones by merging. In
-suffix order, equal strings are neighbours; all but the earliest of each are
-repeats.
+occur once can't repeat and drop out. Of equal stretches all but the earliest
+repeat as a whole, which their hashes show before any text moves. The distinct
+ones left are dealt out by anchor, and each task sorts the suffixes of its
+stretches: those at two of three places by triples, named and sorted
+recursively, then the remaining ones by merging. In suffix order, equal strings
+are neighbours; all but the earliest of each are repeats.
+
+A phrase that very many texts hold in different surroundings would gather too
+many stretches in one task. The strings around it are grouped one by one instead.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from gridscout.llm.textblocks import PLAIN_CODE, blocks, hash_ranges, text_colum
 
 GRAM = 32
 SORTED_BYTES = 2_000_000  # text sorted at once, unless the stretches of one anchor are longer
+MOST_STRETCHES = 100_000  # distinct stretches of one anchor that one task sorts
 NO_ID = 2**63 - 1
 
 
@@ -70,9 +75,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 def anchored(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """(row, first start, number of starts, anchor hash, anchors) of runs of ``size``-byte strings with one anchor hash."""
+    """(row, first start, number of starts, anchor hash, anchors, hash of the whole stretch) of runs of strings.
+
+    A run is consecutive ``size``-byte strings with one anchor hash, a stretch the text that they cover."""
     n = len(data)
-    none = tuple(np.zeros(0, np.int64) for _ in range(5))
+    none = tuple(np.zeros(0, np.int64) for _ in range(6))
     if n < size:
         return none
     starts = np.arange(n - GRAM + 1)
@@ -93,23 +100,14 @@ def anchored(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])])
     first = np.flatnonzero(new)
     moved = np.concatenate([[True], place[1:] != place[:-1]]) | new
-    return (row[first], inside[first] - offsets[row[first]], np.diff(first, append=len(new)), anchor[first],
-            np.add.reduceat(moved.astype(np.int64), first))
+    count = np.diff(first, append=len(new))
+    stretch = hash_ranges(data, inside[first], inside[first] + count + size - 1, PLAIN_CODE).view(np.int64)
+    return (row[first], inside[first] - offsets[row[first]], count, anchor[first],
+            np.add.reduceat(moved.astype(np.int64), first), stretch)
 
 
 def repeats(stretches: list[bytes], starts: np.ndarray, size: int) -> np.ndarray:
-    """Which of the first starts[k] strings of each stretch k occur earlier, stretches being in order.
-
-    A stretch equal to an earlier one repeats as a whole, so only distinct ones are sorted.
-    """
-    first: dict[bytes, int] = {}
-    new = np.array([first.setdefault(s, k) == k for k, s in enumerate(stretches)])
-    again = np.ones(int(starts.sum()), bool)
-    again[np.repeat(new, starts)] = _repeats_among(list(first), starts[new], size)
-    return again
-
-
-def _repeats_among(stretches: list[bytes], starts: np.ndarray, size: int) -> np.ndarray:
+    """Which of the first starts[k] strings of each stretch k occur earlier, stretches being in order."""
     lengths = np.array([len(s) for s in stretches])
     begin = np.cumsum(lengths + 1) - lengths - 1
     data = np.frombuffer(b"\0".join(stretches) + b"\0", np.uint8)
@@ -128,7 +126,8 @@ def _repeats_among(stretches: list[bytes], starts: np.ndarray, size: int) -> np.
     return again
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 100,
+                   most_stretches: int = MOST_STRETCHES) -> DataFrame:
     """(id_col, n_bytes, n_removed, spans, kept), one row per row of ``docs``.
 
     A byte is removed when a string of ``size`` bytes that covers it also starts
@@ -138,6 +137,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Null and empty texts have no bytes. Rows without an id come last. Rows that
     repeat an id are ordered by a hash of their texts; rows equal in both count as
     one and get the same result. Other columns of ``docs`` are not read.
+
+    ``most_stretches`` bounds what one task sorts and has no effect on the result.
     """
     scratch = Scratch(docs.sparkSession, "repeats")
     row = ["id", "text_key"]
@@ -147,26 +148,60 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, data, offsets in blocks(text_column(batch, "text")):
-                at, start, n, anchor, places = anchored(data, offsets, size)
+                at, start, n, anchor, places, stretch = anchored(data, offsets, size)
                 own = batch.slice(lo, hi - lo).select(row).take(pa.array(at))
                 yield pa.RecordBatch.from_arrays(
-                    [*own.columns, pa.array(anchor), *(pa.array(x.astype(np.int32)) for x in (start, n, places))],
-                    names=[*row, "anchor", "start", "n", "places"])
+                    [*own.columns, pa.array(anchor), pa.array(stretch),
+                     *(pa.array(x.astype(np.int32)) for x in (start, n, places))],
+                    names=[*row, "anchor", "stretch", "start", "n", "places"])
 
     once = docs.select(*row, "text").filter(F.octet_length("text") >= size)
-    runs = scratch.keep(once.mapInArrow(find, "id long, text_key long, anchor long, start int, n int, places int"))
+    place, same = F.struct(*row, "start"), ["anchor", "stretch", "n"]
+    runs = scratch.keep(once.mapInArrow(
+        find, "id long, text_key long, anchor long, stretch long, start int, n int, places int"))
     shared = runs.groupBy("anchor").agg(F.sum("places").alias("m")).filter("m > 1").select("anchor")
-    marked = scratch.keep(runs.join(shared, "anchor", "left_semi").groupBy(*row)
-                          .agg(F.collect_set(F.struct("start", "n", "anchor")).alias("runs")))
+    shared_runs = scratch.keep(runs.join(shared, "anchor", "left_semi"))
     scratch.drop(runs)
-    stretches = (once.join(marked, row).select(*row, F.encode("text", "UTF-8").alias("text"), F.explode("runs").alias("run"))
-                 .select(*row, "run.*", F.expr(f"substring(text, run.start + 1, run.n + {size - 1})").alias("bytes")))
+    firsts = scratch.keep(shared_runs.groupBy(*same).agg(
+        F.min(place).alias("first"), F.count("*").alias("copies"), F.any_value("places").alias("places")))
+    copies = (shared_runs.join(firsts.filter("copies > 1").select(*same, "first"), same).filter(place != F.col("first"))
+              .select(*row, "start", F.expr(f"start + n + {size - 1}").alias("end")))
+
+    anchors = (firsts.groupBy("anchor").agg(F.sum("places").alias("m"), F.count("*").alias("distinct")).filter("m > 1")
+               .select("anchor", (F.col("distinct") > most_stretches).alias("many")))
+    marked = (firsts.join(anchors, "anchor").groupBy(F.col("first.id").alias("id"), F.col("first.text_key").alias("text_key"))
+              .agg(F.collect_list(F.struct("first.start", "n", "anchor", "many")).alias("runs")))
+    stretches = scratch.keep(
+        once.join(marked, row).select(*row, F.encode("text", "UTF-8").alias("text"), F.explode("runs").alias("run"))
+        .select(*row, "run.*", F.expr(f"substring(text, run.start + 1, run.n + {size - 1})").alias("bytes")))
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.column("n").to_numpy().astype(np.int64)
+            data = np.frombuffer(b"".join(batch.column("bytes").to_pylist()), np.uint8)
+            owner = np.repeat(np.arange(len(n)), n)
+            offset = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+            begin = (np.cumsum(n + size - 1) - n - size + 1)[owner] + offset
+            start = batch.column("start").to_numpy()[owner] + offset
+            own = batch.select([*row, "anchor"]).take(pa.array(owner))
+            string = hash_ranges(data, begin, begin + size, PLAIN_CODE).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(start.astype(np.int32)), pa.array(string)],
+                                             names=[*row, "anchor", "start", "string"])
+
+    single = scratch.keep(stretches.filter("many").mapInArrow(
+        strings, "id long, text_key long, anchor long, start int, string long"))
+    earliest = single.groupBy("anchor", "string").agg(F.min(place).alias("first"), F.count("*").alias("m")).filter("m > 1")
+    again = (single.join(earliest, ["anchor", "string"]).filter(place != F.col("first"))
+             .select(*row, "start", F.expr(f"start + {size}").alias("end")))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
 
         def result() -> pa.RecordBatch:
             table = pa.Table.from_batches(held).sort_by([(c, "ascending") for c in (*row, "start")])
+            keys = [table[c].to_numpy() for c in (*row, "start")]
+            other = np.any([np.diff(k) != 0 for k in keys], axis=0)  # repeated rows bring the same stretch again
+            table = table.filter(pa.array(np.concatenate([[True], other])))
             n, start = table["n"].to_numpy().astype(np.int64), table["start"].to_numpy()
             again = repeats(table["bytes"].to_pylist(), n, size)
             owner = np.repeat(np.arange(len(n)), n)
@@ -197,8 +232,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield result()
 
-    dealt = stretches.repartition("anchor").sortWithinPartitions("anchor")
-    found = scratch.keep(dealt.mapInArrow(sort, "id long, text_key long, start int, end int")
+    dealt = stretches.filter("NOT many").drop("many").repartition("anchor").sortWithinPartitions("anchor")
+    found = scratch.keep(dealt.mapInArrow(sort, "id long, text_key long, start int, end int").union(copies).union(again)
                          .groupBy(*row).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -149,8 +149,9 @@ def test_repeated_passages(docs, texts, empty):
                 gone[p:p + 100] = b"\1" * 100
             seen.add(raw[p:p + 100])
         want[i] = (len(raw), sum(gone), len(re.findall(b"\1+", gone)), bytes(c for c, g in zip(raw, gone) if not g))
-    rows = suffixes.remove_repeats(docs).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for r in rows} == want
+    for rows in (suffixes.remove_repeats(docs), suffixes.remove_repeats(docs, most_stretches=1),
+                 suffixes.remove_repeats(docs.union(docs.filter("doc_id % 3 = 0")))):
+        assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for r in rows.collect()} == want
     assert suffixes.remove_repeats(empty).count() == 0
 
 
