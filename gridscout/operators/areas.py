@@ -66,16 +66,12 @@ def _points(el_type: Column) -> Column:
     return F.when(el_type == "way", F.col("geometry")).otherwise(member_pts)
 
 
-def _overlaps(box: tuple[float, float, float, float]) -> Column:
-    south, west, north, east = box
-    env = geo.ring_envelope(_points(F.col("type")))
-    lat_ok = (env["min_lat"] <= F.lit(north)) & (env["max_lat"] >= F.lit(south))
-    if west <= east:
-        lon_ok = (env["min_lon"] <= F.lit(east)) & (env["max_lon"] >= F.lit(west))
-    else:
-        # a box across the antimeridian: [west, 180] and [-180, east]
-        lon_ok = (env["max_lon"] >= F.lit(west)) | (env["min_lon"] <= F.lit(east))
-    return lat_ok & lon_ok
+def _overlaps(env: Column, box: Column) -> Column:
+    """Whether an envelope touches a box (south, west, north, east)."""
+    lat_ok = (env["min_lat"] <= box["north"]) & (env["max_lat"] >= box["south"])
+    east_ok, west_ok = env["min_lon"] <= box["east"], env["max_lon"] >= box["west"]
+    # a box across the antimeridian: [west, 180] and [-180, east]
+    return lat_ok & F.when(box["west"] <= box["east"], east_ok & west_ok).otherwise(east_ok | west_ok)
 
 
 def select_industrial(elements: DataFrame, box: tuple[float, float, float, float] | None = None) -> DataFrame:
@@ -87,15 +83,35 @@ def select_industrial(elements: DataFrame, box: tuple[float, float, float, float
     tagged = elements.where(F.try_element_at(F.col("tags"), F.lit("landuse")) == "industrial")
     tagged = distinct_elements(tagged)
     if box is not None:
-        tagged = tagged.where(F.coalesce(_overlaps(box), F.lit(False)))
+        return _with_members(_touching(tagged, [("", *box)]), elements).drop("country")
+    return _with_members(tagged.withColumn("country", F.lit("")), elements).drop("country")
+
+
+def select_industrial_by_country(elements: DataFrame, boxes: list[tuple]) -> DataFrame:
+    """As ``select_industrial`` for each of the boxes (name, south, west, north, east).
+
+    An element is returned once for each box that it touches, named by ``country``."""
+    tagged = elements.where(F.try_element_at(F.col("tags"), F.lit("landuse")) == "industrial")
+    return _with_members(_touching(distinct_elements(tagged), boxes), elements)
+
+
+def _touching(tagged: DataFrame, boxes: list[tuple]) -> DataFrame:
+    names = ("country", "south", "west", "north", "east")
+    all_boxes = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, b)]) for b in boxes])
+    env = geo.ring_envelope(_points(F.col("type")))
+    hit = geo.let(env, lambda e: F.filter(all_boxes, lambda b: F.coalesce(_overlaps(e, b), F.lit(False))))
+    return tagged.withColumn("_box", F.explode(hit)).withColumn("country", F.col("_box.country")).drop("_box")
+
+
+def _with_members(tagged: DataFrame, elements: DataFrame) -> DataFrame:
+    """Tagged elements and the member ways of their relations, each once per country."""
     refs = (tagged.where(F.col("type") == "relation")
-            .select(F.explode("members").alias("m"))
+            .select("country", F.explode("members").alias("m"))
             .where(F.col("m.type") == "way")
-            .select(F.col("m.ref").alias("id")).distinct())
-    tagged_ways = tagged.where(F.col("type") == "way").select("id")
+            .select("country", F.col("m.ref").alias("id")).distinct())
+    tagged_ways = tagged.where(F.col("type") == "way").select("country", "id")
     members = (elements.where(F.col("type") == "way")
-               .join(refs, "id", "left_semi")
-               .join(tagged_ways, "id", "left_anti").dropDuplicates(["id"]))
+               .join(refs.join(tagged_ways, ["country", "id"], "left_anti"), "id").dropDuplicates(["country", "id"]))
     return (tagged.withColumn("reason", F.lit("tagged"))
             .unionByName(members.withColumn("reason", F.lit("member"))))
 
@@ -162,7 +178,7 @@ def measure(elements: DataFrame) -> DataFrame:
 
 def measured_selection(osm: DataFrame, box=None) -> DataFrame:
     """Selected industrial elements with their measurements."""
-    return measure(select_industrial(distinct_elements(osm), box))
+    return measure(select_industrial(osm, box))
 
 
 def audit(measured: DataFrame, min_area: float = DEFAULT_MIN_AREA) -> DataFrame:
@@ -175,11 +191,11 @@ def audit(measured: DataFrame, min_area: float = DEFAULT_MIN_AREA) -> DataFrame:
                            F.round(area / 10_000.0, 2).alias("area_hectares"))
 
 
-def export_rows(measured: DataFrame, min_area: float = DEFAULT_MIN_AREA) -> DataFrame:
+def export_rows(measured: DataFrame, min_area: float = DEFAULT_MIN_AREA, *also: str) -> DataFrame:
     """Kept features: computed properties, remaining tags and the closed ring.
 
-    ``area`` (unrounded) and the centroid are kept beside the export
-    columns for downstream joins."""
+    ``area`` (unrounded), the centroid and the columns ``also`` are kept
+    beside the export columns for downstream joins."""
     kept = measured.where(F.col("area_sqm") >= F.lit(min_area))
     props = F.map_filter(F.coalesce(F.col("tags"), F.create_map().cast("map<string,string>")),
                          lambda k, v: ~k.isin(*COMPUTED_PROPERTIES))
@@ -191,7 +207,7 @@ def export_rows(measured: DataFrame, min_area: float = DEFAULT_MIN_AREA) -> Data
         F.round("area_sqm", 2).alias("area_sqm"),
         F.round(F.col("area_sqm") / 10_000.0, 2).alias("area_hectares"),
         props.alias("properties"), ring.alias("ring"),
-        F.col("area_sqm").alias("area"), "centroid_lon", "centroid_lat")
+        F.col("area_sqm").alias("area"), "centroid_lon", "centroid_lat", *also)
 
 
 EXPORT_COLUMNS = ["osm_type", "osm_id", "landuse", "area_sqm", "area_hectares", "properties", "ring"]

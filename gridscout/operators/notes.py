@@ -178,8 +178,8 @@ def batch_candidates(valid: DataFrame) -> DataFrame:
     )
 
 
-def notes_from_candidates(cand: DataFrame, keywords: list[str], boxes: DataFrame) -> DataFrame:
-    """Note-table rows (plus bookkeeping) derived from winning rows."""
+def notes_from_candidates(cand: DataFrame, keywords: list[str], boxes: DataFrame, *also: str) -> DataFrame:
+    """Note-table rows (plus bookkeeping and the columns ``also``) derived from winning rows."""
     df = with_fixed_point(with_power_tags(with_lifecycle(cand), keywords))
     df = assign_country(df, boxes, "lat", "lon")
     return df.select(
@@ -187,25 +187,29 @@ def notes_from_candidates(cand: DataFrame, keywords: list[str], boxes: DataFrame
         geo.tile_id(F.col("lat"), F.col("lon")).alias("tile"), "country",
         F.col("first_created").alias("created_at"), "updated_at",
         F.col("status_n").alias("status"), "closed_at", "is_power_related", "power_keywords",
-        "win_run", "win_len", "win_hash", "first_run",
+        "win_run", "win_len", "win_hash", "first_run", *also,
     )
 
 
-def comments_from_candidates(cand: DataFrame) -> DataFrame:
-    """Comment rows of winning rows (before author ids are resolved).
+def kept_comments(comments: Column) -> Column:
+    """The comments of a row's thread that are kept, as an array of structs.
 
     Kept: comments whose date is non-empty and parses. comment_idx counts
     dropped comments too. body is '' for a missing text and NULL for an empty
     one; event defaults to 'commented'."""
-    exploded = cand.select("note_id", F.posexplode(comment_list(cand)).alias("pos", "c"))
-    created = parse_note_time(F.col("c.date"))
-    author = F.when(~_empty(F.col("c.uid")) & ~_empty(F.col("c.user")), F.col("c.user"))
-    body = F.when(F.col("c.text").isNull(), F.lit("")).when(F.col("c.text") == "", F.lit(None)).otherwise(F.col("c.text"))
-    return (exploded.where(F.col("c.date").isNotNull() & (F.col("c.date") != "") & created.isNotNull())
-            .select(F.col("note_id"), F.col("pos").cast("int").alias("comment_idx"),
-                    author.alias("author_name"), body.alias("body"), created.alias("created_at"),
-                    F.coalesce(F.col("c.action"), F.lit("commented")).alias("event"),
-                    F.lit(True).alias("visible")))
+    def read(c: Column, i: Column) -> Column:
+        author = F.when(~_empty(c["uid"]) & ~_empty(c["user"]), c["user"])
+        body = F.when(c["text"].isNull(), F.lit("")).when(c["text"] != "", c["text"])
+        return F.struct(i.cast("int").alias("comment_idx"), author.alias("author_name"), body.alias("body"),
+                        F.when(c["date"] != "", parse_note_time(c["date"])).alias("created_at"),
+                        F.coalesce(c["action"], F.lit("commented")).alias("event"), F.lit(True).alias("visible"))
+
+    return F.filter(F.transform(comments, read), lambda c: c["created_at"].isNotNull())
+
+
+def comments_from_candidates(cand: DataFrame) -> DataFrame:
+    """Comment rows of winning rows (before author ids are resolved)."""
+    return cand.select("note_id", F.inline(kept_comments(comment_list(cand))))
 
 
 def _empty(c: Column) -> Column:

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gridscout.functions import geo
-from gridscout.functions.text import contains_any_ci
+from gridscout.functions.text import contains_any_ci, keyword_hits
 from gridscout.operators import notes as N
 from gridscout.operators import tiles as TL
 from gridscout.operators.countries import assign_country
@@ -228,11 +228,7 @@ def notes_open_or_recently_closed(spark: SparkSession, base: str, as_of=None, da
 def keyword_language_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Power notes per language label derived from their keywords."""
     p = _power(NoteInputs(spark, base))
-    text = F.lower(F.array_join("power_keywords", ", "))
-    label = F.lit(OTHER_LANGUAGE)
-    for word, lang in reversed(LANGUAGE_RULES):
-        label = F.when(F.coalesce(text.contains(F.lower(F.lit(word))), F.lit(False)), F.lit(lang)).otherwise(label)
-    return p.groupBy(label.alias("language")).agg(F.count(F.lit(1)).alias("notes"))
+    return p.groupBy(_language(F.col("power_keywords")).alias("language")).agg(F.count(F.lit(1)).alias("notes"))
 
 
 def keyword_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -274,22 +270,45 @@ def tile_note_density(spark: SparkSession, base: str) -> DataFrame:
 
 # --- reports over notes and comments -----------------------------------------------
 
-def _power_comments(ni: NoteInputs, how: str = "inner") -> DataFrame:
-    st = ni.state()
-    p = st.public_notes().where(F.col("is_power_related"))
-    return p.join(st.comments.withColumnRenamed("created_at", "comment_at"),
-                  p["id"] == st.comments["note_id"], how)
+def _note_comments(ni: NoteInputs) -> DataFrame:
+    """The notes table with each note's own comments (array ``thread``); nothing is joined or written."""
+    cand = N.batch_candidates(N.valid_rows(ni.feed))
+    notes = N.notes_from_candidates(cand, ni.keywords, ni.boxes, "comments")
+    return notes.withColumn("thread", N.kept_comments(N.comment_list(notes)))
+
+
+def _power_comments(ni: NoteInputs) -> DataFrame:
+    """One row (country, comment columns) per comment of a power note."""
+    return _note_comments(ni).where(F.col("is_power_related")).select("country", F.inline("thread"))
 
 
 def notes_with_comments(spark: SparkSession, base: str) -> DataFrame:
     """Each power note with each comment, newest notes first."""
-    j = _degrees(_power_comments(NoteInputs(spark, base), "left"))
+    j = _degrees(_note_comments(NoteInputs(spark, base)).where(F.col("is_power_related")))
     return (j.select("id", "lat", "lon", "country", "created_at", "status",
-                     F.array_join("power_keywords", ", ").alias("keywords"),
-                     "comment_idx", "body", "comment_at")
+                     F.array_join("power_keywords", ", ").alias("keywords"), F.explode_outer("thread").alias("c"))
+            .select("id", "lat", "lon", "country", "created_at", "status", "keywords",
+                    "c.comment_idx", "c.body", F.col("c.created_at").alias("comment_at"))
             .orderBy(F.col("created_at").desc()))
 
 
+def _language(found_keywords: Column) -> Column:
+    """Language label of an array of found keywords."""
+    text = F.lower(F.array_join(found_keywords, ", "))
+    label = F.lit(OTHER_LANGUAGE)
+    for word, lang in reversed(LANGUAGE_RULES):
+        label = F.when(F.coalesce(text.contains(F.lower(F.lit(word))), F.lit(False)), F.lit(lang)).otherwise(label)
+    return label
+
+
+def note_comment_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Comments of power notes per language, judged by the keywords in each comment alone."""
+    ni = NoteInputs(spark, base)
+    body = F.coalesce(F.lower("body"), F.lit(""))
+    found = _power_comments(ni).select(geo.let(body, lambda text: keyword_hits(text, ni.keywords)).alias("found"))
+    return found.groupBy(_language(F.col("found")).alias("language")).agg(F.count(F.lit(1)).alias("comments"))
+
+
 def _count_matching(ni: NoteInputs, words, out: str) -> DataFrame:
     j = _power_comments(ni)
     return (j.where(contains_any_ci(F.col("body"), words))
@@ -317,29 +336,23 @@ def top_note_reporters(spark: SparkSession, base: str, k: int = 10) -> DataFrame
 
     Comments are first counted per (country, author) with a partial
     aggregation; only those per-author rows are ranked per country."""
-    ni = NoteInputs(spark, base)
-    st = ni.state()
-    p = st.public_notes().where(F.col("is_power_related")).select("id", "country")
-    c = st.comments.where(F.col("author_id").isNotNull())
-    per_author = (c.join(p, c["note_id"] == p["id"])
-                  .groupBy("country", "author_id")
+    per_author = (_power_comments(NoteInputs(spark, base)).where(F.col("author_name").isNotNull())
+                  .groupBy("country", F.col("author_name").alias("display_name"))
                   .agg(F.count(F.lit(1)).alias("comments"),
                        F.count_if(F.col("event") == "opened").alias("opened")))
-    named = per_author.join(st.users.select(F.col("id").alias("author_id"), "display_name"), "author_id")
     order = [F.col("comments").desc(), F.col("display_name").cast("binary").asc()]
-    ranked = top_k_per_group(named, ["country"], order, k, salt_by="display_name")
+    ranked = top_k_per_group(per_author, ["country"], order, k, salt_by="display_name")
     return ranked.select("country", "rank", "display_name", "comments", "opened")
 
 
 def approx_distinct_reporters_by_country(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct comment authors per country (HyperLogLog++)."""
-    ni = NoteInputs(spark, base)
-    st = ni.state()
-    n = st.public_notes().select("id", "country")
-    c = st.comments.where(F.col("author_id").isNotNull())
-    return (c.join(n, c["note_id"] == n["id"])
+    """Approximate distinct comment authors per country (HyperLogLog++).
+
+    A display name stands for one user, so names are counted."""
+    comments = _note_comments(NoteInputs(spark, base)).select("country", F.inline("thread"))
+    return (comments.where(F.col("author_name").isNotNull())
             .groupBy("country")
-            .agg(F.approx_count_distinct("author_id", rsd).alias("reporters"),
+            .agg(F.approx_count_distinct("author_name", rsd).alias("reporters"),
                  F.count(F.lit(1)).alias("exact_comments")))
 
 
@@ -384,10 +397,8 @@ def note_keyword_languages(spark: SparkSession, base: str) -> DataFrame:
     for the extra keyword file) of which it holds at least one distinct found
     keyword; keywords counts those (note, keyword) pairs. Unlike the label
     rule of keyword_language_distribution, which looks for five marker words,
-    this reads the language of each dictionary entry. The dictionary is
-    size-checked before it is broadcast."""
+    this reads the language of each dictionary entry."""
     ni = NoteInputs(spark, base)
-    ni.keywords  # raises when the dictionary exceeds its bound
     langs = ni.dictionary.select("keyword", "lang").distinct()
     found = (ni.notes().where(F.col("is_power_related"))
              .select("id", F.explode(F.array_distinct("power_keywords")).alias("keyword")))
