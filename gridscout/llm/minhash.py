@@ -196,7 +196,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .filter(fine_match))
         if last:
             more = more.filter(f"NOT arrays_overlap({earlier.format('keys')}, {earlier.format('keys2')})")
-        links = scratch.keep(links.union(confirmed(more)))
+        # the groups found so far stand for their links
+        grouped = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        links = scratch.keep(grouped.union(confirmed(more)))
         if last:
             groups = connected_components(links, scratch)
             break
