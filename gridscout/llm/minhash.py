@@ -28,8 +28,7 @@ from gridscout.llm.textblocks import NOT_SPACE, blocks, mix, text_column, words
 
 BANDS, ROWS = 26, 5  # finds a pair of similarity 0.8 with probability 0.99997
 _PIECE = 1 << 18
-# the last bit of each coordinate makes a sketch; a finer one of more coordinates is kept for members of shared buckets
-FINE = 2048
+LEAST_PARITY_BITS = 1024
 
 
 def shingle_sets(batch: pa.RecordBatch, text: str, size: int) -> Iterator[np.ndarray]:
@@ -87,6 +86,29 @@ def sketches(least: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of 4 to 8 places a shingle, 64 places to a number.
+
+    A shingle that only one of two sets has changes one place, so two parities
+    never differ in more places than the sets in shingles. The places are a power
+    of two; the halves of a parity, combined by xor, are that of half the places.
+    """
+    places = max(LEAST_PARITY_BITS, 1 << (4 * len(shingles) - 1).bit_length()) if len(shingles) else LEAST_PARITY_BITS
+    odd = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _parities_differ(one: str, two: str) -> str:
+    """SQL for the number of places in which two parities differ, the larger folded once if their lengths do.
+
+    Null where the lengths are further apart.
+    """
+    fold = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (x, y) -> x ^ y)"
+    count = "aggregate(zip_with({0}, {1}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
+    return (f"CASE size({one}) / size({two}) WHEN 1 THEN {count.format(one, two)} "
+            f"WHEN 2 THEN {count.format(fold.format(one), two)} WHEN 0.5 THEN {count.format(one, fold.format(two))} END")
+
+
 def _allowed(percent: int, places: int) -> int:
     """In how many bits the sketches of documents of the least similarity asked for may differ.
 
@@ -121,11 +143,11 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch, "text", size))
-            fine = sketches(np.array([signature(s, FINE) for s in sets], np.uint32).reshape(-1, FINE))
+            odd = pa.array([parity(s) for s in sets], pa.list_(pa.int64()))
             sets = pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), sets, _lists(fine)], names=["id", "shingles", "fine"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), sets, odd], names=["id", "shingles", "parity"])
 
-    return docs.mapInArrow(run, "id long, shingles array<long>, fine array<long>")
+    return docs.mapInArrow(run, "id long, shingles array<long>, parity array<long>")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -166,8 +188,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     differ = " + ".join(f"bit_count(bits[{k}] ^ bits2[{k}])" for k in range(-(-BANDS * ROWS // 64)))
     may_match = F.expr(f"100 * least(n, n2) >= {percent} * greatest(n, n2) AND {differ} <= {_allowed(percent, BANDS * ROWS)}")
-    fine_match = F.expr("aggregate(zip_with(fine, fine2, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x) <= "
-                        f"{_allowed(percent, FINE)}")
+    # sets of the least similarity asked for differ in this many shingles, and their parities in no more places
+    parity_match = F.expr(f"coalesce({100 + percent} * ({_parities_differ('parity', 'parity2')}) <= {100 - percent} * (n + n2), true)")
     partner = [F.col(c).alias(f"{c}2") for c in ("id", "n", "bits")]
     first = shared.filter("id = centre").select("key", *partner).distinct()
     links = scratch.keep(confirmed(shared.filter("id != centre").join(first, "key").filter(may_match)))
@@ -181,19 +203,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         size, left = apart.agg(F.count("*"), F.coalesce(F.sum("m"), F.lit(0))).first()
         if left == 0:
             break
-        # a finer sketch and the keys, so that a pair comes up once only, in its first common bucket
-        more_of = sets.select("id", "fine").join(classes.select(F.col("first").alias("id"), "keys"), "id")
-        apart_fine = apart.join(more_of, "id")
+        # parities rule out nearly all pairs that are not linked; by the keys a pair comes up in its first common bucket only
+        more_of = sets.select("id", "parity").join(classes.select(F.col("first").alias("id"), "keys"), "id")
+        apart_more = apart.join(more_of, "id")
         others = named.join(apart.select("key").distinct(), "key", "left_semi").join(more_of, "id").select(
-            "key", *partner, F.col("own").alias("own2"), F.col("fine").alias("fine2"), F.col("keys").alias("keys2"))
+            "key", *partner, F.col("own").alias("own2"), F.col("parity").alias("parity2"), F.col("keys").alias("keys2"))
         # as long as single centres join most of those apart, draw one more for each bucket; then compare them with all
         last = before is not None and 2 * left > before or left <= 4 * size
         if not last:
-            drawn = F.min(F.struct(F.xxhash64("id2", F.lit(left)).alias("h"), "id2", "n2", "bits2", "own2", "fine2", "keys2")).alias("c")
+            drawn = F.min(F.struct(F.xxhash64("id2", F.lit(left)).alias("h"), "id2", "n2", "bits2", "own2", "parity2", "keys2")).alias("c")
             others = others.groupBy("key").agg(drawn).select("key", "c.*")
         earlier = "slice({0}, 1, array_position({0}, key) - 1)"
-        more = (apart_fine.join(others, "key").filter("own != own2").filter(may_match)
-                .filter(fine_match))
+        more = (apart_more.join(others, "key").filter("own != own2").filter(may_match)
+                .filter(parity_match))
         if last:
             more = more.filter(f"NOT arrays_overlap({earlier.format('keys')}, {earlier.format('keys2')})")
         # the groups found so far stand for their links

@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
@@ -110,6 +111,20 @@ def test_dense_group_keeps_every_link(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == group
 
 
+def test_parities_never_exceed_the_difference(spark):
+    rnd = np.random.default_rng(5)
+    rows, want = [], []
+    for n, only_one, only_two in [(0, 1, 2), (250, 3, 20), (200, 0, 90), (900, 100, 300), (4000, 0, 96), (5, 5, 5), (100, 0, 2000)]:
+        both, one, two = (rnd.integers(0, 2**64, k, np.uint64) for k in (n, only_one, only_two))
+        rows.append([minhash.parity(np.sort(np.concatenate([both, x]))).tolist() for x in (one, two)])
+        want.append(only_one + only_two)
+    table = spark.createDataFrame(rows, "a array<long>, b array<long>")
+    found = [r[0] for r in table.selectExpr(minhash._parities_differ("a", "b")).collect()]
+    assert found[-1] is None  # lengths too far apart to compare
+    for differ, most in zip(found[:-1], want):
+        assert 0.7 * most <= differ <= most
+
+
 def test_contamination(spark, docs, texts, empty, monkeypatch):
     items = [("b", " ".join((texts[41] or "").split()[22:60])), ("a", "one"), ("10", texts[5]), ("n", None), ("e", "--"), (None, "one")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
