@@ -27,37 +27,58 @@ LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 CACHED = 100_000
 _CODE = np.zeros(256, np.int64)  # 0: any other byte, 1..26: letters
 _CODE[65:91] = _CODE[97:123] = np.arange(1, 27)
+# by the first byte of a character; those that start with C2 or E2 are signs such as quotes and dashes
 _LETTER = _CODE > 0
-_LETTER[128:] = True
+_LETTER[0xC3:] = True
+_LETTER[0xE2] = False
 _LOOK_ALIKE, _SEPARATOR = np.zeros(256, bool), np.zeros(256, bool)
 _LOOK_ALIKE[[ord(c) for c in LOOK_ALIKES]] = True
 _SEPARATOR[[ord(c) for c in ".-_*"]] = True
+_SIGNS = re.escape("".join(c for c in LOOK_ALIKES if not c.isdigit()))
+_ALNUM = r"[^\W_]"
+# single characters with a separator between each two
+_SEPARATED = re.compile(rf"(?<!{_ALNUM})(?:{_ALNUM}|[{_SIGNS}])(?:[.\-_*](?:{_ALNUM}|[{_SIGNS}])(?!{_ALNUM})){{2,}}")
 
 
 def disguised(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[str]]:
     """(rows, words) of a block's words that may be disguised.
 
-    Those are words with a look-alike before a letter, a letter three times in a
-    row or separators between letters, and runs of four or more single letters.
+    Those are words with a look-alike and a letter, a letter three times in a row
+    or separators between letters, and runs of three or more single characters,
+    each with or without punctuation, of which one is a letter.
     """
-    if len(data) < 5:
+    if len(data) < 3:
         return np.zeros(0, np.int64), []
     found = words(data, offsets, NOT_SPACE)
-    letter, alike, apart = _LETTER[data], _LOOK_ALIKE[data], _SEPARATOR[data]
-    places = [np.flatnonzero(alike[:-1] & letter[1:]),
-              np.flatnonzero((data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & (_CODE[data[2:]] > 0)),
-              np.flatnonzero(letter[:-4] & apart[1:-3] & letter[2:-2] & apart[3:-1] & letter[4:])]
-    at = np.unique(np.searchsorted(found.starts, np.concatenate(places), side="right") - 1)
-    starts, ends = found.starts[at], found.ends[at]
-    # single letters, each one byte after the last and in the same row
-    single = (found.ends - found.starts == 1) & letter[found.starts]
+    at = np.flatnonzero((data & 0xC0) != 0x80)  # where characters start
+    first = data[at]
+    letter, alike = _LETTER[first], _LOOK_ALIKE[first]
+    from_, to = np.searchsorted(at, found.starts), np.searchsorted(at, found.ends)
+
+    def held(which: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(which)])
+        return sums[to] - sums[from_]
+
+    # characters of one or two bytes as numbers of their own; longer ones are never taken for repeated
+    value = first.astype(np.int32)
+    two = np.flatnonzero((first >= 0xC3) & (first < 0xE0) & (at + 1 < len(data)))
+    value[two] = value[two] * 256 + data[at[two] + 1]
+    repeated, apart = np.zeros(len(at), bool), np.zeros(len(at), bool)
+    repeated[2:] = (value[2:] == value[1:-1]) & (value[1:-1] == value[:-2]) & letter[2:] & (first[2:] < 0xE0)
+    either = letter | alike
+    apart[4:] = either[:-4] & _SEPARATOR[first[1:-3]] & either[2:-2] & _SEPARATOR[first[3:-1]] & either[4:]
+    letters, characters = held(letter), held(letter | (first >= 48) & (first < 58))
+    hidden = (letters > 0) & (held(alike) > 0) | (held(repeated) > 0) | (letters > 0) & (held(apart) > 0)
+    # single characters, each one byte after the last and in the same row
+    single = (characters == 1) | (to - from_ == 1) & _LOOK_ALIKE[data[found.starts]]
     row = np.searchsorted(offsets, found.starts, side="right") - 1
     joined = single[1:] & single[:-1] & (found.starts[1:] == found.ends[:-1] + 1) & (row[1:] == row[:-1])
     edges = np.flatnonzero(np.diff(np.concatenate([[False], joined, [False]]).astype(np.int8)))
-    first, last = edges[::2], edges[1::2]
-    long = last - first >= 3
-    starts = np.concatenate([starts, found.starts[first[long]]])
-    ends = np.concatenate([ends, found.ends[last[long]]])
+    begin, last = edges[::2], edges[1::2]
+    sums = np.concatenate([[0], np.cumsum(letters)])
+    long = (last - begin >= 2) & (sums[last + 1] > sums[begin])
+    starts = np.concatenate([found.starts[hidden], found.starts[begin[long]]])
+    ends = np.concatenate([found.ends[hidden], found.ends[last[long]]])
     return (np.searchsorted(offsets, starts, side="right") - 1,
             [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(starts, ends)])
 
@@ -88,11 +109,9 @@ class Restorer:
         self.log = np.log(grams / grams.sum(axis=2, keepdims=True)).tolist()
         self.known: dict[str, str] = {}
 
-    def _lattice(self, word: str) -> list[list[str]]:
+    @staticmethod
+    def _lattice(word: str) -> list[list[str]]:
         """For each run of one character, the letters it may stand for: as often as written or, from three times on, once or twice."""
-        word = word.lower().strip(".,;:?\"'()-_")
-        if re.fullmatch(r"\S(?:[ .\-_*]\S)+", word):
-            word = word[::2]
         runs = []
         for run in re.finditer(r"(.)\1*", word, re.S):
             c, n = run.group(1), len(run.group())
@@ -101,15 +120,31 @@ class Restorer:
         return runs
 
     def restore(self, word: str) -> str:
+        """All readings of a disguised word, with blanks between them."""
         if word not in self.known:
             if len(self.known) >= CACHED:
                 self.known.clear()
-            self.known[word] = self._search(word)
+            self.known[word] = " ".join(dict.fromkeys(self._readings(word.lower())))
         return self.known[word]
 
-    def _search(self, word: str) -> str:
+    def _readings(self, word: str) -> Iterator[str]:
+        if " " in word:  # of each part the one letter or digit, without its punctuation
+            held = [(part, re.search(_ALNUM, part)) for part in word.split(" ")]
+            spelt = ["".join(one.group() if one else part for part, one in held)]
+        else:
+            spelt = [run.group()[::2] for run in _SEPARATED.finditer(word)]
+            word = _SEPARATED.sub(" ", word).strip(" .,;:?\"'()-_")
+            if word:
+                yield self._search(self._lattice(word))
+        for letters in spelt:
+            runs = self._lattice(letters)
+            yield self._search(runs)
+            # other words may be spelt out in the same run
+            yield self._search([runs[0], *([*run, *(" " + x for x in run)] for run in runs[1:])])
+
+    def _search(self, runs: list[list[str]]) -> str:
         best = {(0, 0): (0.0, "")}
-        for run in [*self._lattice(word), [" "]]:
+        for run in [*runs, [" "]]:
             reached: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (score, text) in best.items():
                 for letters in run:

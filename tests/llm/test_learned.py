@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from gridscout.llm import conversations, language, surrogates, toxicity
 
 WORDS = {"en": ["the", "house", "with", "thing", "water"], "de": ["der", "haus", "mit", "schön", "wasser"]}
@@ -39,6 +41,26 @@ def test_toxicity_also_in_disguise(spark):
     assert {r.score for r in toxicity.score(new, unlabelled).collect()} == {0.0}
 
 
+def _flagged(spark, texts):
+    """Which texts score as toxic, by a model of made-up prose with stand-ins for labelled insults."""
+    rnd = random.Random(3)
+    insults = ["loser", "garbage", "idiot", "crass"]
+    docs = [f"{_prose(rnd, 'en')} a {_prose(rnd, 'en', 5)}" + (f" a {insults[i // 3 % 4]} {_prose(rnd, 'en', 5)}" if i % 3 == 0 else "")
+            for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)], "doc_id long, toxic int"))
+    new = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.text for r in toxicity.score(new, model).collect() if r.score >= 0.5}
+
+
+def test_disguises_at_any_place_of_a_word_or_run(spark):
+    # invented disguises
+    hidden = ["the cra$$ water", "garbag3 with", "l o s e r.", "the l o s e r! thing", "a l o s e r", "1 d 1 0 t", "(l.o.s.e.r)!"]
+    assert _flagged(spark, [*hidden, "the water!", "1 2 3 4 5", "a 1 b 2", "w a t e r!"]) == set(hidden)
+    accented = "s t ú p i d".encode()
+    assert toxicity.disguised(np.frombuffer(accented, np.uint8), np.array([0, len(accented)]))[1] == ["s t ú p i d"]
+
+
 def test_surrogates(spark):
     # invented addresses and numbers
     text = "Call +1 (342) 555-8390 or +1 342 555 8390, Ann.Lee@mail.example.com, card 4539-1488-0343-6467, Mrs Maria Lopez"
