@@ -34,8 +34,10 @@ _LETTER[0xE2] = False
 _LOOK_ALIKE, _SEPARATOR = np.zeros(256, bool), np.zeros(256, bool)
 _LOOK_ALIKE[[ord(c) for c in LOOK_ALIKES]] = True
 _SEPARATOR[[ord(c) for c in ".-_*"]] = True
-_SIGNS = re.escape("".join(c for c in LOOK_ALIKES if not c.isdigit()))
+_SIGNS = "".join(c for c in LOOK_ALIKES if not c.isdigit())
 _ALNUM = r"[^\W_]"
+_PIECE = re.compile(rf"[^\s\"#%&'(),\-./:;<=>?\[\\\]^_`{{}}~\u00a0-\u00bf\u2000-\u2bff\u3000-\u303f]+")
+EDGE = 8  # signs at either edge of a word that may be letters; any further out are punctuation
 # single characters with a separator between each two
 _SEPARATED = re.compile(rf"(?<!{_ALNUM})(?:{_ALNUM}|[{_SIGNS}])(?:[.\-_*](?:{_ALNUM}|[{_SIGNS}])(?!{_ALNUM})){{2,}}")
 
@@ -43,9 +45,10 @@ _SEPARATED = re.compile(rf"(?<!{_ALNUM})(?:{_ALNUM}|[{_SIGNS}])(?:[.\-_*](?:{_AL
 def disguised(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[str]]:
     """(rows, words) of a block's words that may be disguised.
 
-    Those are words with a look-alike and a letter, a letter three times in a row
-    or separators between letters, and runs of three or more single characters,
-    each with or without punctuation, of which one is a letter.
+    Those are words with a look-alike and a letter, two of @ and $ in a row, a
+    letter three times in a row or separators between letters, and runs of three
+    or more single characters, each with or without punctuation, of which one is
+    a letter.
     """
     if len(data) < 3:
         return np.zeros(0, np.int64), []
@@ -67,8 +70,11 @@ def disguised(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[s
     repeated[2:] = (value[2:] == value[1:-1]) & (value[1:-1] == value[:-2]) & letter[2:] & (first[2:] < 0xE0)
     either = letter | alike
     apart[4:] = either[:-4] & _SEPARATOR[first[1:-3]] & either[2:-2] & _SEPARATOR[first[3:-1]] & either[4:]
+    money = (first == 36) | (first == 64)
+    money[1:] &= money[:-1]
+    money[:1] = False
     letters, characters = held(letter), held(letter | (first >= 48) & (first < 58))
-    hidden = (letters > 0) & (held(alike) > 0) | (held(repeated) > 0) | (letters > 0) & (held(apart) > 0)
+    hidden = (letters > 0) & (held(alike) > 0) | (held(repeated | money) > 0) | (letters > 0) & (held(apart) > 0)
     # single characters, each one byte after the last and in the same row
     single = (characters == 1) | (to - from_ == 1) & _LOOK_ALIKE[data[found.starts]]
     row = np.searchsorted(offsets, found.starts, side="right") - 1
@@ -130,21 +136,30 @@ class Restorer:
     def _readings(self, word: str) -> Iterator[str]:
         if " " in word:  # of each part the one letter or digit, without its punctuation
             held = [(part, re.search(_ALNUM, part)) for part in word.split(" ")]
-            spelt = ["".join(one.group() if one else part for part, one in held)]
+            spelt, word = ["".join(one.group() if one else part for part, one in held)], ""
         else:
             spelt = [run.group()[::2] for run in _SEPARATED.finditer(word)]
-            word = _SEPARATED.sub(" ", word).strip(" .,;:?\"'()-_")
-            if word:
-                yield self._search(self._lattice(word))
-        for letters in spelt:
+            word = _SEPARATED.sub(" ", word)
+        for piece in _PIECE.findall(word) + spelt:
+            yield from self._between_signs(piece)
+        for letters in spelt:  # other words may be spelt out in the same run
             runs = self._lattice(letters)
-            yield self._search(runs)
-            # other words may be spelt out in the same run
-            yield self._search([runs[0], *([*run, *(" " + x for x in run)] for run in runs[1:])])
-
-    def _search(self, runs: list[list[str]]) -> str:
+            yield from self._search([runs[0], *([*run, *(" " + x for x in run)] for run in runs[1:])], len(runs))
+
+    def _between_signs(self, piece: str) -> Iterator[str]:
+        """Readings of a piece in which signs at its edges are letters, or punctuation from some sign on."""
+        signs = [run.group(1) in _SIGNS for run in re.finditer(r"(.)\1*", piece, re.S)]
+        runs = self._lattice(piece)
+        first = signs.index(False) if False in signs else len(signs)
+        last = len(signs) - signs[::-1].index(False) if False in signs else 0
+        runs = runs[:last + EDGE]
+        for start in range(max(0, first - EDGE), min(first + 1, len(runs))):
+            yield from self._search(runs[start:], max(1, last - start))
+
+    def _search(self, runs: list[list[str]], least: int) -> Iterator[str]:
+        """The likeliest reading of all runs, and of each shorter number of first runs from ``least`` on."""
         best = {(0, 0): (0.0, "")}
-        for run in [*runs, [" "]]:
+        for n, run in enumerate(runs, 1):
             reached: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (score, text) in best.items():
                 for letters in run:
@@ -156,7 +171,8 @@ class Restorer:
                     if (x, y) not in reached or total > reached[x, y][0]:
                         reached[x, y] = (total, text + letters)
             best = reached
-        return max(best.values())[1].rstrip(" ")
+            if n >= least:
+                yield max((score + self.log[x][y][0], text) for (x, y), (score, text) in best.items())[1]
 
 
 @dataclass

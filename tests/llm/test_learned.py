@@ -61,6 +61,12 @@ def test_disguises_at_any_place_of_a_word_or_run(spark):
     assert toxicity.disguised(np.frombuffer(accented, np.uint8), np.array([0, len(accented)]))[1] == ["s t ú p i d"]
 
 
+def test_disguises_between_punctuation(spark):
+    # invented disguises
+    hidden = ["the 1d10t!", "*1d10t* water", "a |0ser|!! thing", "**l0$er**", "“1d10t!”", "*cra$$*", "+g@rbage+"]
+    assert _flagged(spark, [*hidden, "*water*", "the h0use!"]) == set(hidden)
+
+
 def test_surrogates(spark):
     # invented addresses and numbers
     text = "Call +1 (342) 555-8390 or +1 342 555 8390, Ann.Lee@mail.example.com, card 4539-1488-0343-6467, Mrs Maria Lopez"
