@@ -16,6 +16,7 @@ import hashlib
 import hmac
 import re
 from collections.abc import Iterator
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,7 +39,10 @@ SYLLABLES = {
     "cyrillic": ["ба", "ве", "го", "да", "жо", "за", "ка", "ло", "ма", "ни", "по", "ра", "ро", "са", "та", "ти"],
 }
 _NAMES = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
-_WORD = r"[^\W\d_a-zа-яß-öø-ÿ][^\W\d_]+"
+# a capital and more letters, as in Lopez, O'Brien or D'Angelo, but without the end of Lopez's
+_WORD = r"(?<![^\W_])[^\W\d_a-zа-яß-öø-ÿ](?:[^\W\d_]+(?:['’](?!s\b)[^\W\d_]+)?|['’][^\W\d_]+)"
+_INITIALS = r"(?:[^\W\d_a-zа-яß-öø-ÿ](?:\. ?| ))*"
+_PARTICLE = r"(?:(?:(?:van|von|de|zu)(?: (?:der|den|la|las|los))?|del|da|di|du|dos|bin|ibn|al|el) )?"
 # patterns are tried only where a text holds the sign that they can't do without
 SIGNED = {
     "@": re.compile(r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"),
@@ -51,7 +55,8 @@ NUMBER = re.compile(
     r"(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d))"
     r"|(?P<card>(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w))")
-PERSON = re.compile(rf"(?P<title>{'|'.join(TITLES)})\b\.? (?P<person>{_WORD}(?: {_WORD})?)")
+PERSON = re.compile(rf"(?P<title>{'|'.join(TITLES)})\b\.? (?P<person>{_INITIALS}{_PARTICLE}{_WORD}(?:(?:-| {_INITIALS}{_PARTICLE}){_WORD})*)")
+NAME = re.compile(_WORD)
 
 
 def _draw(key: bytes, *of: object) -> Iterator[int]:
@@ -85,7 +90,7 @@ def canonical(kind: str, text: str) -> str:
     """The form in which all spellings of one entity agree."""
     if kind in ("card", "phone"):
         return "".join(filter(str.isdigit, text))
-    return text.lower() if kind == "email" else text
+    return text.lower() if kind in ("email", "m", "f", "surname") else text
 
 
 def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
@@ -109,15 +114,17 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
         names = GIVEN_NAMES["cyrillic" if "А" <= entity[0] <= "я" else "latin", kind]
         # more given names than the list has get a second part
         second = "" if attempt == 0 else "-" + surrogate(key, "surname", entity, attempt)
-        return names[next(stream) % len(names)] + second
+        return names[next(stream) % len(names)].lower() + second
     if kind == "surname":
         parts = SYLLABLES["cyrillic" if "А" <= entity[0] <= "я" else "latin"]
-        return "".join(parts[next(stream) % len(parts)] for _ in range(3 + attempt // 4)).capitalize()
+        return "".join(parts[next(stream) % len(parts)] for _ in range(3 + attempt // 4))
     return _like(entity, stream)
 
 
 def _poured(kind: str, original: str, new: str) -> str:
-    """The surrogate's digits in the punctuation of the original."""
+    """The surrogate's digits in the punctuation of the original, or its letters in the case of a name."""
+    if kind in ("m", "f", "surname"):
+        return new.upper() if original.isupper() else new.title()
     if kind not in ("card", "phone"):
         return new
     digits = iter(new)
@@ -133,22 +140,37 @@ def _matches(text: str) -> Iterator[re.Match]:
     yield from PERSON.finditer(text)
 
 
+def _name_parts(match: re.Match) -> Iterator[tuple[str, str]]:
+    """(part in lower case, kind) of a name after a title; initials and particles are left out."""
+    person = match.group("person")
+    # the pattern doesn't know the small letters of every alphabet
+    parts = list(takewhile(lambda part: not part.group()[0].islower(), NAME.finditer(person)))
+    for part in parts:
+        word = part.group()
+        first = " " not in person[parts[0].start():part.start()]
+        given = word in _NAMES or first and " " in person[part.end():parts[-1].end()]
+        yield word.lower(), _NAMES.get(word, TITLES[match.group("title")]) if given else "surname"
+
+
 def entities(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of every entity in order; the parts of a person's name are entities of their own."""
-    found = []
+    """(start, end, kind) of every entity in order.
+
+    The parts of a person's name are entities of their own. Where one follows a
+    title, all its other mentions in the text count as well.
+    """
+    found, names = [], {}
     for match in _matches(text):
         kind = match.lastgroup
-        start = match.start(kind)
         if kind != "person":
-            found.append((start, match.end(kind), kind))
+            found.append((match.start(kind), match.end(kind), kind))
             continue
-        parts = match.group(kind).split(" ")
-        for k, part in enumerate(parts):
-            given = part in _NAMES or len(parts) == 2 and k == 0
-            found.append((start, start + len(part), _NAMES.get(part, TITLES[match.group("title")]) if given else "surname"))
-            start += len(part) + 1
+        for part, kind in _name_parts(match):
+            names.setdefault(part, kind)
+    if names:
+        found += [(m.start(), m.end(), names[m.group().lower()]) for m in NAME.finditer(text) if m.group().lower() in names]
     apart, last = [], 0
-    for one in sorted(found):  # digits of an address or secret are no entity of their own
+    # digits and names inside an address or secret are no entity of their own
+    for one in sorted(found, key=lambda one: (one[0], -one[1])):
         if one[0] >= last:
             apart.append(one)
             last = one[1]

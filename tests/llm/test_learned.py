@@ -1,6 +1,7 @@
 """Learned scorers, surrogates and conversations, on small rows made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 
@@ -87,6 +88,19 @@ def test_surrogates(spark):
     assert found[3].safe_text is None and found[4].safe_text == "" and found[1].n_replaced == 6
 
 
+def test_every_mention_of_a_name_gets_its_surrogate(spark):
+    # invented people
+    text = ("LOPEZ was here. Mrs Maria Lopez called. Lopez said that Maria's car, Mr Juan Carlos Garcia-Berg and Mr J. O'Brien left. "
+            "Write to Lopez.Maria@mail.example.com or Berg; Carlos, O'Brien and Herr Ludwig van Stein know Stein.")
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    safe = surrogates.replace_personal_data(docs, b"test key").first().safe_text
+    for name in ("lopez", "maria", "juan", "carlos", "garcia", "berg", "brien", "ludwig", "stein"):
+        assert name not in safe.lower()
+    words = re.findall(r"[\w'@.-]*\w", safe)
+    assert words[0].lower() == words[5].lower() == words[7].lower() and words[0].isupper()
+    assert words[4] + "'s" == words[10] and " van " in safe and " called. " in safe
+
+
 def test_conversations(spark):
     # invented chat turns: 1 and 2 are snapshots of 3, 4 repeats 3, 5 differs in its second turn
     chat = [("user", "hi"), ("assistant", "hello <|end|>"), ("user", None), (None, "ok")]
