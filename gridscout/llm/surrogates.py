@@ -47,14 +47,26 @@ _PARTICLE = r"(?:(?:(?:van|von|de|zu)(?: (?:der|den|la|las|los))?|del|da|di|du|d
 SIGNED = {
     "@": re.compile(r"(?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"),
     "AKIA": re.compile(r"(?P<key>AKIA[0-9A-Z]{16}\b)"),
-    "password=": re.compile(r"password=(?P<secret>\S{6,})"),
-    'token = "': re.compile(r'token = "(?P<secret>[^"\s]{6,})'),
 }
-NUMBERS = re.compile(r"[+(\d][\d .()-]{5,}\d")
+# a secret's name, ':' or '=', and a value in quotes or of six characters or more; after a blank, calls such as get_token() are none
+SECRET_SIGNS = ("pass", "pwd", "token", "secret", "key")
+SECRET = re.compile(
+    r"(?:pass(?:word|wd|phrase|code)?|pwd|token|secret|(?:api|access|secret|private|auth|encryption)[ _-]?key)"
+    r"[\"']?[ \t]*(?::=|[:=])[ \t]*(?:\"(?P<double>[^\"\n]*[^\W_][^\"\n]*)\"|'(?P<single>[^'\n]*[^\W_][^'\n]*)'"
+    r"|(?:(?<=[:=])|(?![\w.]+[(\[]))[\"']?(?P<secret>(?=\S{6})\S*[^\W_]))", re.I)
+NUMBERS = re.compile(r"[+(\d][\d ./()\u00a0\u202f-]{5,}\d")
+_GAP = r"[ .\u00a0\u202f-]"
+_ANY_GAP = rf"(?:{_GAP}|/| ?\(|\)[ /-]?| [/-] )"
 NUMBER = re.compile(
     r"(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d))"
     r"|(?P<card>(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w))")
+    r"|(?P<phone>(?<![\w+])(?!\d\d?[./-]\d\d?[./-]\d{4}(?!\d))(?:"  # no date
+    rf"\+(?:1(?:{_ANY_GAP}?\d){{10}}|[2-9](?:{_ANY_GAP}?\d){{6,14}})"  # international, in any groups
+    rf"|(?=\(?\d(?:{_ANY_GAP}?\d){{8}})(?!000|\d{{14}})\(?0\d++(?:{_ANY_GAP}\d{{2,}}+)*+"  # with a leading 0, in any groups
+    rf"|(?:[18]{_GAP}?)?\(\d{{3,5}}\){_GAP}?\d{{2,3}}{_GAP}?\d\d{_GAP}?\d\d"  # area code in brackets
+    rf"|(?:1{_GAP})?(?:\(\d{{2,4}}\)|\d{{2,4}}){_GAP}\d{{3,4}}{_GAP}\d{{3,4}}"
+    rf"|(?:8{_GAP})?\d{{2,4}}{_GAP}\d{{3}}(?:{_GAP}\d\d){{2}}|\d{{3}}(?:{_GAP}\d\d){{3}}"
+    r")(?!\w))")
 PERSON = re.compile(rf"(?P<title>{'|'.join(TITLES)})\b\.? (?P<person>{_INITIALS}{_PARTICLE}{_WORD}(?:(?:-| {_INITIALS}{_PARTICLE}){_WORD})*)")
 NAME = re.compile(_WORD)
 
@@ -118,7 +130,8 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     if kind == "surname":
         parts = SYLLABLES["cyrillic" if "А" <= entity[0] <= "я" else "latin"]
         return "".join(parts[next(stream) % len(parts)] for _ in range(3 + attempt // 4))
-    return _like(entity, stream)
+    # short secrets have few others of their form, so that later attempts are longer
+    return _like(entity + "a" * (attempt // 4), stream)
 
 
 def _poured(kind: str, original: str, new: str) -> str:
@@ -135,8 +148,11 @@ def _matches(text: str) -> Iterator[re.Match]:
     for sign, pattern in SIGNED.items():
         if sign in text:
             yield from pattern.finditer(text)
+    lower = text.lower()
+    if any(sign in lower for sign in SECRET_SIGNS):
+        yield from SECRET.finditer(text)
     for numbers in NUMBERS.finditer(text):
-        yield from NUMBER.finditer(text, numbers.start(), numbers.end())
+        yield from NUMBER.finditer(text, numbers.start(), numbers.end() + 1)  # with the character that may rule a number out
     yield from PERSON.finditer(text)
 
 
@@ -162,7 +178,7 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     for match in _matches(text):
         kind = match.lastgroup
         if kind != "person":
-            found.append((match.start(kind), match.end(kind), kind))
+            found.append((*match.span(kind), "secret" if kind in ("double", "single") else kind))
             continue
         for part, kind in _name_parts(match):
             names.setdefault(part, kind)

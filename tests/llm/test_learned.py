@@ -101,6 +101,28 @@ def test_every_mention_of_a_name_gets_its_surrogate(spark):
     assert words[4] + "'s" == words[10] and " van " in safe and " called. " in safe
 
 
+def _found(text):
+    return [(text[a:b], kind) for a, b, kind in surrogates.entities(text)]
+
+
+def test_secrets_in_any_notation():
+    # invented secrets
+    for before, after in [('token="', '"'), ("Password: ", ""), ("api_key = ", ", next"), ("PWD='", "'"), ('"client_secret": "', '"}'), ("password=", "")]:
+        assert _found(f"{before}abc12345{after}") == [("abc12345", "secret")]
+    assert _found("password: ******** token = get_token(x)") == []
+    short = {surrogates.surrogate(b"test key", "secret", "7", attempt) for attempt in range(100)}
+    assert len(short) > 10  # more than there are digits
+
+
+def test_phone_numbers_in_any_grouping():
+    # invented numbers
+    for number in ["+15553428390", "+49 30 12345678", "+44 (0)20 7946 0958", "06 12 34 56 78", "0612345678", "030/1234567", "(030) 1234567",
+                   "0171 - 1234567", "8 (495) 123-45-67", "612 34 56 78", "91 123 45 67", "1-342-555-8390"]:
+        assert _found(f"Call {number}, or {number}. 12 times") == [(number, "phone")] * 2
+    for other in ["01.02.2024 12:30", "2024-01-02 10:11:12", "10 20 30 40 50", "0.12345678901", "0612345678ab", "00000000000"]:
+        assert _found(other) == []
+
+
 def test_conversations(spark):
     # invented chat turns: 1 and 2 are snapshots of 3, 4 repeats 3, 5 differs in its second turn
     chat = [("user", "hi"), ("assistant", "hello <|end|>"), ("user", None), (None, "ok")]
