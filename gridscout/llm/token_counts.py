@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridscout.llm.textblocks import text_column
 
 SPACE = "▁"  # stands for a blank in the model's pieces
-CACHED_WORDS = 400_000
+CACHED_WORDS, CACHED_LENGTH = 400_000, 64  # words whose counts a task keeps, and the longest of them
 # words of more symbols are merged one by one on a heap, which takes n log n instead of n * n steps
 LONG_WORD = 128
 _NONE = np.iinfo(np.int64).max
@@ -67,6 +67,8 @@ class PairTable:
 
     def count_words(self, words: list[str]) -> list[int]:
         """The number of tokens of each word, blanks already written as ``SPACE``."""
+        if not words:
+            return []
         lengths = np.array([len(w) for w in words])
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         symbols, owner = self.of_code[codes], np.repeat(np.arange(len(words)), lengths)
@@ -145,7 +147,11 @@ class PairTable:
             new = {w for words in split for w in words}
         new = list(new)
         known.update(zip(new, self.count_words([w.replace(" ", SPACE) for w in new])))
-        return [sum(map(known.__getitem__, words)) for words in split]
+        counts = [sum(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                del known[word]
+        return counts
 
 
 _loaded: dict[str, PairTable] = {}
