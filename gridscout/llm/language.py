@@ -32,11 +32,12 @@ def _is_letter() -> np.ndarray:
 def ngrams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """(first row, end row, buckets of all 1- to 3-grams, row starts, whether a row has a letter), in pieces.
 
-    Texts are lower-cased, and whatever isn't a letter counts as a blank.
+    Texts are lower-cased, and whatever isn't a letter counts as a blank. Two
+    blanks before each row keep the n-grams of one row free of the next one's text.
     """
     rows, size, lo = [], 0, 0
     for k in range(len(texts)):
-        rows.append(" " + texts[k].as_py().lower() + " ")
+        rows.append("  " + texts[k].as_py().lower() + " ")
         size += len(rows[-1])
         if size >= _PIECE_CHARS or k == len(texts) - 1:
             codes = np.frombuffer("".join(rows).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -46,7 +47,7 @@ def ngrams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray,
             buckets = np.empty((len(codes), 3), np.int64)
             h = codes * np.uint32(0x9E3779B1)
             for n in range(3):
-                if n:  # a piece's last n-grams run into its first characters, and a row's into the next one's blank
+                if n:  # the last n-grams of a row run into the next one's blanks, those of a piece into its first
                     h = (h ^ np.roll(codes, -n)) * np.uint32(0x85EBCA6B + 2 * n)
                 buckets[:, n] = (h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - BITS)
             yield lo, k + 1, buckets, starts, np.logical_or.reduceat(letter, starts)
