@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from gridscout.llm.scratch import Scratch
 
 BLOCK_TURNS = 512  # turns of one conversation that one task puts in order
-PART_TURNS = 64  # turns rendered into one row at most
 
 
 def _before(blocks: DataFrame, column: str, total) -> DataFrame:
@@ -47,13 +46,14 @@ def rolling_turns(turns: DataFrame) -> DataFrame:
 
 
 def format_conversations(conversations: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
-                         role_col: str = "role", text_col: str = "text") -> DataFrame:
+                         role_col: str = "role", text_col: str = "text", part_turns: int = 64) -> DataFrame:
     """(conv_col, part, n_turns, text): the maximal conversations in chat markup.
 
     A conversation is left out when another one starts with all of its turns; of
-    equal ones the least id stays. Each row renders up to 64 turns as
-    ``<|role|>`` line, text and ``<|end|>`` line; the parts of a conversation in
-    order are its whole text. Markup inside texts is broken up by a blank.
+    equal ones the least id stays. Each row renders up to ``part_turns`` turns as
+    ``<|role|>`` line, text and ``<|end|>`` line; the parts of a conversation,
+    joined in order of ``part``, are its whole text. Markup inside roles and texts
+    is broken up by a blank, and so are line ends in roles.
 
     A null text is an empty turn, a null role is ``unknown``, a turn without a
     number comes first, and of turns with the same number the order is by role
@@ -72,8 +72,10 @@ def format_conversations(conversations: DataFrame, conv_col: str = "conv_id", tu
     beginnings = marked.filter("place < n").select(*prefix).distinct()
     whole = marked.filter("place = n").groupBy(*prefix).agg(F.min("conv").alias("conv"))
     maximal = scratch.keep(whole.join(beginnings, prefix, "left_anti").select("conv"))
-    shown = F.concat(F.lit("<|"), "role", F.lit("|>\n"), F.replace("text", F.lit("<|"), F.lit("< |")), F.lit("\n<|end|>\n"))
+    plain = lambda column: F.replace(F.replace(column, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+    shown = F.concat(F.lit("<|"), F.regexp_replace(plain("role"), r"[\r\n]+", " "), F.lit("|>\n"),
+                     F.replace("text", F.lit("<|"), F.lit("< |")), F.lit("\n<|end|>\n"))
     parts = (turns.join(maximal, "conv", "left_semi")
-             .groupBy("conv", F.floor((F.col("place") - 1) / PART_TURNS).cast("int").alias("part"))
+             .groupBy("conv", F.floor((F.col("place") - 1) / part_turns).cast("int").alias("part"))
              .agg(F.count("*").alias("n_turns"), F.sort_array(F.collect_list(F.struct("place", shown.alias("s")))).alias("all")))
     return parts.select(F.col("conv").alias(conv_col), "part", "n_turns", F.array_join("all.s", "").alias("text"))
