@@ -15,13 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridscout.llm.columns import packed, unpacked
+from gridscout.llm.scratch import Scratch
 from gridscout.llm.textblocks import ALPHANUMERIC, NOT_SPACE, blocks, text_column, words
 
 SAMPLE_DOCS = 40_000  # labelled documents the scorer is fitted on at most (about)
-MAX_WORDS = 20_000  # words the scorer keeps at most, those with most evidence
+# a word marks toxic texts if its evidence exceeds one of these parts of what chance may show; the held-back quarter picks
+BARS = (1.0, 0.7, 0.5, 0.35, 0.25)
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
                "!": "i", "|": "il", "+": "t", "*": "aeiou"}
 CACHED = 100_000
@@ -37,7 +41,7 @@ _SEPARATOR[[ord(c) for c in ".-_*"]] = True
 _SIGNS = "".join(c for c in LOOK_ALIKES if not c.isdigit())
 _ALNUM = r"[^\W_]"
 _PIECE = re.compile(rf"[^\s\"#%&'(),\-./:;<=>?\[\\\]^_`{{}}~\u00a0-\u00bf\u2000-\u2bff\u3000-\u303f]+")
-EDGE = 8  # signs at either edge of a word that may be letters; any further out are punctuation
+EDGE = 8  # of so many signs at either edge, every number is tried as letters; further ones are read with the whole word
 # single characters with a separator between each two
 _SEPARATED = re.compile(rf"(?<!{_ALNUM})(?:{_ALNUM}|[{_SIGNS}])(?:[.\-_*](?:{_ALNUM}|[{_SIGNS}])(?!{_ALNUM})){{2,}}")
 
@@ -152,6 +156,8 @@ class Restorer:
         runs = self._lattice(piece)
         first = signs.index(False) if False in signs else len(signs)
         last = len(signs) - signs[::-1].index(False) if False in signs else 0
+        if first > EDGE or last + EDGE < len(runs):  # any sign may be a blank
+            yield from self._search([run if first <= k < last else [*run, " "] for k, run in enumerate(runs)], len(runs))
         runs = runs[:last + EDGE]
         for start in range(max(0, first - EDGE), min(first + 1, len(runs))):
             yield from self._search(runs[start:], max(1, last - start))
@@ -200,8 +206,8 @@ def _words(texts: pa.Array, restorer: Restorer) -> Iterator[tuple[np.ndarray, np
 
 
 def _sums(texts: pa.Array, restorer: Restorer, model: ToxicityModel) -> np.ndarray:
-    """For each text the weights of its distinct marked words."""
-    out, n = np.zeros(len(texts)), len(model.hashes)
+    """For each text the weights of its distinct marked words, one column for each column of the model's weights."""
+    out, n = np.zeros((len(texts), *model.weights.shape[1:])), len(model.hashes)
     if not n:
         return out
     likely = np.zeros(1 << 16, bool)
@@ -219,8 +225,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
     """Fit on all texts (characters) and on about ``sample_docs`` labelled documents at most (words).
 
-    Labelled documents are drawn by a hash of their id. Three quarters choose and
-    weigh the words, the others set how the sum of weights becomes a probability.
+    Labelled documents are drawn by a hash of their id. Three quarters weigh the
+    words; the others set how much evidence a word needs and how the sum of weights
+    becomes a probability.
     Null labels and ids are left out; of an id labelled twice the higher label
     counts. Without labels of both kinds every text scores 0.
     """
@@ -253,33 +260,43 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                     names=["word", "toxic", "n"])
 
     found = (rows.filter(choosing).select("text", "label").mapInArrow(spread, "word long, toxic long, n long")
-             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")).persist())
+             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n")))
+    scratch = Scratch(docs.sparkSession, "toxicity")
+    found = scratch.keep(found)
     vocabulary = found.count()
     rate = n_toxic / (n_toxic + n_clean)
     share = F.col("toxic") / F.col("n")
     evidence = F.col("toxic") * F.log(share / rate) + F.when(
         share < 1, (F.col("n") - F.col("toxic")) * F.log((1 - share) / (1 - rate))).otherwise(0)
-    # so much evidence that hardly any word of the whole vocabulary would show it by chance
-    marked = (found.filter((share > rate) & (evidence > math.log(vocabulary + 1) + 2))
-              .orderBy(evidence.desc(), "word").limit(MAX_WORDS).toArrow())
-    found.unpersist()
+    chance = math.log(vocabulary + 1) + 2  # hardly any word of the whole vocabulary would show so much evidence by chance
+    marked = (found.filter((F.col("toxic") > 1) & (share > rate) & (evidence > min(BARS) * chance))
+              .select("*", evidence.alias("evidence")).toArrow())
+    scratch.drop(found)
     hashes = marked["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    hashes, toxic, n = hashes[order], marked["toxic"].to_numpy()[order], marked["n"].to_numpy()[order]
+    hashes, toxic, n, evidence = hashes[order], *(marked[c].to_numpy()[order] for c in ("toxic", "n", "evidence"))
     weights = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((n - toxic + 0.5) / (n_clean + 1))
-    model = ToxicityModel(counts, hashes, weights, 1.0, 0.0)
+    by_bar = ToxicityModel(counts, hashes, weights[:, None] * (evidence[:, None] > np.array(BARS) * chance), 1.0, 0.0)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(counts)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.round(_sums(text_column(batch, "text"), restorer, model), 1)), batch.column("label")],
-                                             names=["sum", "label"])
-
-    table = (rows.filter(~choosing).select("text", "label").mapInArrow(sums, "sum double, label int")
-             .groupBy("sum", "label").count().toArrow())
-    model.slope, model.offset = _logistic(table["sum"].to_numpy(), table["label"].to_numpy(), table["count"].to_numpy(),
-                                          math.log(n_toxic / n_clean))
-    return model
+            found = np.round(_sums(text_column(batch, "text"), restorer, by_bar), 1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.tile(np.arange(len(BARS)), len(found))), pa.array(found.ravel()),
+                 pa.array(np.repeat(batch.column("label").to_numpy(), len(BARS)))], names=["bar", "sum", "label"])
+
+    table = (rows.filter(~choosing).select("text", "label").mapInArrow(sums, "bar long, sum double, label int")
+             .groupBy("bar", "sum", "label").count().toArrow())
+    fits = []
+    for bar in range(len(BARS)):
+        own = table.filter(pc.equal(table["bar"], bar))
+        x, y, n = (own[c].to_numpy() for c in ("sum", "label", "count"))
+        slope, offset = _logistic(x, y, n, math.log(n_toxic / n_clean))
+        fits.append(((n * np.logaddexp(0, np.where(y > 0, -1, 1) * (slope * x + offset))).sum(), bar, slope, offset))
+    _, bar, slope, offset = min(fits)
+    used = by_bar.weights[:, bar] != 0
+    return ToxicityModel(counts, hashes[used], weights[used], slope, offset)
 
 
 def _class_sizes(rows: DataFrame) -> tuple[int, int]:
@@ -322,6 +339,5 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> Data
 
 def without_toxic(docs: DataFrame, labels: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, with their columns as they are."""
-    columns = docs.columns
-    plain = docs.select("*", F.col(text_col).alias("_text"))
-    return score(plain, fit(docs, labels, text_col=text_col), "_text").filter(F.col("score") < threshold).select(*columns)
+    scored = score(packed(docs, text_col), fit(docs, labels, text_col=text_col))
+    return unpacked(scored.filter(F.col("score") < threshold), docs, text_col)
