@@ -15,11 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridscout.llm.columns import packed, unpacked
 from gridscout.llm.scratch import Scratch
-from gridscout.llm.textblocks import ALPHANUMERIC, blocks, text_column, words
+from gridscout.llm.textblocks import ALPHANUMERIC, blocks, mix, text_column, words
 
 SAMPLED = 8
 # benchmark words searched in one pass over the documents; more items take further passes
@@ -80,10 +82,11 @@ class FMIndex:
             start = np.where(one, zeros + start - zeros_start, zeros_start)
         return at - start
 
-    def search(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of suffixes that start with each phrase (row)."""
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), self.n, np.int64)
-        for symbols in phrases.T[::-1]:
+    def search(self, text: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The range of suffixes that begin with each phrase, ``length`` symbols of ``text`` from a start on."""
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self.n, np.int64)
+        for k in reversed(range(length)):
+            symbols = text[starts + k]
             low = self.first[symbols] + self.rank(symbols, low)
             high = self.first[symbols] + self.rank(symbols, high)
         return low, np.maximum(low, high)
@@ -103,38 +106,44 @@ class FMIndex:
 
 @dataclass
 class Phrases:
-    """Distinct phrases by length, as symbols; ``items`` of phrase k are item_of[cuts[k]:cuts[k + 1]]."""
+    """Distinct phrases by length, each by its place in ``text``, the items' words as symbols back to back.
+
+    ``items`` of phrase k are item_of[cuts[k]:cuts[k + 1]].
+    """
 
     vocabulary: np.ndarray
     likely: np.ndarray
+    text: np.ndarray
     by_length: dict[int, tuple[np.ndarray, np.ndarray]]
     cuts: np.ndarray
     item_of: np.ndarray
     items: list[str]
 
     @classmethod
-    def of(cls, rows: list[tuple[str, list[int]]], window: int) -> Phrases:
+    def of(cls, rows: pa.Table, window: int) -> Phrases:
         """From the word hashes of each item: every run of ``window`` words, or the whole of a shorter item."""
-        items = sorted({item for item, _ in rows})
-        number = {item: k for k, item in enumerate(items)}
-        hashed = [(number[item], np.array(h, np.int64).view(np.uint64)) for item, h in rows if len(h)]
-        vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(h for _, h in hashed)]))
-        found: dict[tuple, set[int]] = {}
-        for item, h in hashed:
-            symbols = (np.searchsorted(vocabulary, h) + 1).tolist()
-            size = min(window, len(symbols))
-            for k in range(len(symbols) - size + 1):
-                found.setdefault(tuple(symbols[k:k + size]), set()).add(item)
-        by_length: dict[int, tuple[list, list]] = {}
-        for k, phrase in enumerate(found):
-            group = by_length.setdefault(len(phrase), ([], []))
-            group[0].append(phrase)
-            group[1].append(k)
-        sets = list(found.values())
+        rows = rows.sort_by("item").combine_chunks()
+        items, number = np.unique(np.array(rows["item"].to_pylist(), object), return_inverse=True)
+        sizes = pc.list_value_length(rows["words"]).to_numpy().astype(np.int64)
+        hashes = pc.list_flatten(rows["words"]).to_numpy().view(np.uint64)
+        vocabulary, text = np.unique(hashes, return_inverse=True)
+        text = (text + 1).astype(np.int32)
+        starts, by_length, owners, seen = np.cumsum(sizes) - sizes, {}, [np.zeros((0, 2), np.int64)], 0
+        for size in np.unique(np.minimum(sizes, window)).tolist():
+            own = np.flatnonzero(np.minimum(sizes, window) == size)
+            at, row = _expand(starts[own], starts[own] + sizes[own] - size + 1)
+            key = np.full(len(at), size, np.uint64)
+            for k in range(size):
+                key = mix(key * np.uint64(0x9E3779B97F4A7C15) + hashes[at + k])
+            _, first, phrase = np.unique(key, return_index=True, return_inverse=True)
+            by_length[size] = at[first].astype(np.int32), np.arange(seen, seen + len(first), dtype=np.int32)
+            owners.append(np.unique(np.column_stack([phrase + seen, number[own][row]]), axis=0))
+            seen += len(first)
+        owners = np.concatenate(owners)
         likely = np.zeros(1 << 20, bool)
         likely[vocabulary >> np.uint64(44)] = True
-        return cls(vocabulary, likely, {n: (np.array(a, np.int64), np.array(b)) for n, (a, b) in by_length.items()},
-                   np.cumsum([0, *map(len, sets)]), np.array([i for s in sets for i in sorted(s)], np.int64), items)
+        return cls(vocabulary, likely, text, by_length, np.searchsorted(owners[:, 0], np.arange(seen + 1)),
+                   owners[:, 1].astype(np.int32), items.tolist())
 
     def symbols(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's symbol, or 0 where no phrase has it."""
@@ -193,10 +202,14 @@ def find_phrases(texts: pa.Array, phrases: Phrases) -> tuple[np.ndarray, np.ndar
     index = FMIndex(text)
     change = np.zeros(len(symbols) + 1, np.int64)
     pairs = [np.zeros(0, np.int64)]
-    for length, (patterns, numbers) in phrases.by_length.items():
-        usable = (patterns <= text.max()).all(axis=1)
-        patterns, numbers = patterns[usable], numbers[usable]
-        low, high = index.search(patterns)
+    here = np.zeros(len(phrases.vocabulary) + 1, bool)
+    here[text] = True
+    for length, (starts, numbers) in phrases.by_length.items():
+        usable = here[phrases.text[starts]]
+        for k in range(1, length):
+            usable &= here[phrases.text[starts + k]]
+        starts, numbers = starts[usable], numbers[usable]
+        low, high = index.search(phrases.text, starts, length)
         suffixes, phrase = _expand(low, high)
         at = word_at[index.locate(suffixes)]
         np.add.at(change, at, 1)
@@ -225,7 +238,7 @@ def merged_spans(marks: list[tuple[int, int, int]]) -> list[dict]:
 SPAN = "array<struct<start: int, end: int>>"
 FOUND = {"n_words": "long", "n_hit": "long", "spans": SPAN, "items": "array<string>"}
 # the words hit so far, carried from one pass to the next
-MARKS = {"_marks": "array<array<int>>"}
+MARKS = {"marks": "array<array<int>>"}
 
 
 def _word_hashes(benchmark: DataFrame) -> DataFrame:
@@ -256,26 +269,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
                                                        F.col(item_text).alias("text")).filter("item IS NOT NULL")))
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     parts = total // PASS_WORDS + 1
-    docs = docs.drop(*FOUND, *MARKS)
+    rows = packed(docs, text_col)
     for part in range(parts):
-        rows = items.filter(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).collect()
-        docs = _search(docs, Phrases.of([tuple(r) for r in rows], window), text_col)
-        docs = scratch.keep(docs) if part + 1 < parts else docs
-    return docs.drop(*MARKS)
+        own = items.filter(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).toArrow()
+        rows = _search(rows, Phrases.of(own, window))
+        rows = scratch.keep(rows) if part + 1 < parts else rows
+    return unpacked(rows, docs, text_col, {c: c for c in FOUND})
 
 
-def _search(docs: DataFrame, phrases: Phrases, text_col: str) -> DataFrame:
+def _search(docs: DataFrame, phrases: Phrases) -> DataFrame:
     """One pass over the documents; adds to what an earlier pass over other items has found."""
     shared = docs.sparkSession.sparkContext.broadcast(phrases)
-    again = "_marks" in docs.columns
+    again = "marks" in docs.columns
     made = {**FOUND, **MARKS}
     types = [pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])),
              pa.list_(pa.string()), pa.list_(pa.list_(pa.int32()))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:  # a batch is a shard with an index of its own
-            n_words, hits, occurring = find_phrases(text_column(batch, text_col), shared.value)
-            marks = [set(map(tuple, x)) for x in batch.column("_marks").to_pylist()] if again else [
+            n_words, hits, occurring = find_phrases(text_column(batch, "text"), shared.value)
+            marks = [set(map(tuple, x)) for x in batch.column("marks").to_pylist()] if again else [
                 set() for _ in range(len(n_words))]
             items = [set(x) for x in batch.column("items").to_pylist()] if again else [set() for _ in marks]
             for row, *mark in hits.tolist():
@@ -294,5 +307,5 @@ def _search(docs: DataFrame, phrases: Phrases, text_col: str) -> DataFrame:
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = 10) -> DataFrame:
     """The documents that hold no benchmark passage, with their columns as they are."""
-    columns = docs.columns
-    return find_contamination(docs, benchmark, text_col, window).filter("n_hit = 0").select(*columns)
+    found = find_contamination(packed(docs, text_col), benchmark, "text", window)
+    return unpacked(found.filter("n_hit = 0"), docs, text_col)
