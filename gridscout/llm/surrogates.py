@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from gridscout.llm.columns import packed, unpacked
 from gridscout.llm.scratch import Scratch
 from gridscout.llm.textblocks import text_column
 
@@ -226,7 +227,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text", t
     others stay as they are.
     """
     scratch = Scratch(docs.sparkSession, "surrogates")
-    docs = docs.drop("n_replaced", *([to] if to != text_col else []))
+    rows = packed(docs, text_col).withColumn("text_key", F.xxhash64("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,17 +238,16 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text", t
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()))],
                                              names=["text_key", "kind", "entity"])
 
-    texts = docs.select(F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")).filter("text IS NOT NULL")
-    found = scratch.keep(texts.mapInArrow(find, "text_key long, kind string, entity string"))
+    found = scratch.keep(rows.select("text_key", "text").filter("text IS NOT NULL").mapInArrow(find, "text_key long, kind string, entity string"))
     # first draws are made anew where they are needed; only later ones have to reach their texts
     later = _distinct_surrogates(found, key, scratch).filter("attempt > 0")
     per_text = scratch.keep(found.distinct().join(later, ["kind", "entity"]).groupBy("text_key")
-                            .agg(F.collect_list(F.struct("kind", "entity", "surrogate")).alias("_later")))
+                            .agg(F.collect_list(F.struct("kind", "entity", "surrogate")).alias("later")))
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made, counts = [], []
-            for text, later in zip(batch.column(text_col).to_pylist(), batch.column("_later").to_pylist()):
+            for text, later in zip(batch.column("text").to_pylist(), batch.column("later").to_pylist()):
                 known = {(x["kind"], x["entity"]): x["surrogate"] for x in later or ()}
                 parts, last, n = [], 0, 0
                 for a, b, kind in entities(text or ""):
@@ -257,10 +257,10 @@ def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text", t
                     last, n = b, n + 1
                 made.append(None if text is None else "".join(parts) + text[last:])
                 counts.append(n)
-            kept = [c for c in batch.schema.names if c not in ("_later", to)]
             yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(made, pa.string()), pa.array(counts, pa.int64())],
-                                             names=[*kept, to, "n_replaced"])
+                                             names=[*kept, "safe", "n_replaced"])
 
-    schema = docs.drop(to).select("*", F.lit(None).cast("string").alias(to), F.lit(None).cast("long").alias("n_replaced")).schema
-    keyed = docs.withColumn("text_key", F.xxhash64(text_col)).join(per_text, "text_key", "left").drop("text_key")
-    return keyed.mapInArrow(replace, schema)
+    kept = ["row"] if to == text_col else ["text", "row"]
+    schema = rows.select(*kept, F.lit(None).cast("string").alias("safe"), F.lit(None).cast("long").alias("n_replaced")).schema
+    made = rows.join(per_text, "text_key", "left").drop("text_key").mapInArrow(replace, schema)
+    return unpacked(made, docs, text_col, {to: "safe", "n_replaced": "n_replaced"})
