@@ -12,6 +12,7 @@ import base64
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridscout.llm.textblocks import PLAIN_CODE, hash_ranges, mix, text_column
+from gridscout.llm.textblocks import PLAIN_CODE, blocks, hash_ranges, mix, text_column
 
 # the split pattern published with the vocabulary
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,7 +29,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 LATIN_PATTERN = rf"'(?:[stmd]|re|ve|ll)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+"
 NOT_LATIN = rf"[^\t-\r -~{_LATIN}]"
-CACHED_PIECES = 600_000
+PIECE_CHARS = 1 << 20  # of a longer text, so many pieces at a time are encoded
+# merged pieces of up to so many bytes are kept for their next occurrence, until all take so much memory
+KEPT_PIECE, KEPT_BYTES = 64, 32 << 20
 
 
 def _hashes(pieces: list[bytes]) -> np.ndarray:
@@ -110,40 +113,145 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.arange(int(lengths.sum())) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+class Pieces:
+    """Distinct pieces back to back in one array, each with its token ids back to back in another."""
+
+    def __init__(self, pieces: list[bytes], ids: list[list[int]]):
+        self.text = np.frombuffer(b"".join(pieces), np.uint8)
+        self.ids = np.fromiter(chain.from_iterable(ids), np.int32)
+        self.lengths, self.counts = (np.fromiter(map(len, x), np.int64, len(x)) for x in (pieces, ids))
+        self.starts, self.firsts = np.cumsum(self.lengths) - self.lengths, np.cumsum(self.counts) - self.counts
+
+    def equal(self, at: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether the piece ``at`` each place has the bytes of that range of ``data``."""
+        same = self.lengths[at] == ends - starts
+        if len(maybe := np.flatnonzero(same)):
+            size = (ends - starts)[maybe]
+            bytes_equal = data[_ranges(starts[maybe], size)] == self.text[_ranges(self.starts[at[maybe]], size)]
+            same[maybe] = np.logical_and.reduceat(bytes_equal, np.cumsum(size) - size)
+        return same
+
+
+class MergedPieces(Pieces):
+    """Pieces merged before, found by their hash; they are forgotten when they take too much memory."""
+
+    def __init__(self):
+        super().__init__([], [])
+        self.keys, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of the only piece that each key may stand for, -1 if there is none."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[place] == keys, self.at[place], -1)
+
+    def add(self, keys: np.ndarray, pieces: list[bytes], ids: list[list[int]]) -> None:
+        """Add pieces whose keys are sorted, distinct and new."""
+        if self.text.nbytes + self.ids.nbytes + 48 * len(self.keys) > KEPT_BYTES:
+            self.__init__()
+        new, n = Pieces(pieces, ids), len(self.keys)
+        new.starts += len(self.text)
+        new.firsts += len(self.ids)
+        for name in ("text", "ids", "lengths", "counts", "starts", "firsts"):
+            setattr(self, name, np.concatenate([getattr(self, name), getattr(new, name)]))
+        place = np.searchsorted(self.keys, keys)
+        self.keys, self.at = np.insert(self.keys, place, keys), np.insert(self.at, place, n + np.arange(len(keys)))
+
+
 class Vocabulary:
     """Ranks read from lines of a base64 token and its rank, with the perfect hash of the tokens."""
 
     def __init__(self, lines: bytes):
         pairs = [line.split() for line in lines.splitlines() if line.strip()]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = list(self.ranks)
-        self.ids = np.fromiter(self.ranks.values(), np.int32, len(self.ranks))
-        self.hash = PerfectHash(_hashes(self.tokens))
-        self.by_id = np.full(int(self.ids.max()) + 1, b"", dtype=object)
-        self.by_id[self.ids] = self.tokens
+        tokens = list(self.ranks)
+        self.whole = Pieces(tokens, [[rank] for rank in self.ranks.values()])
+        self.hash = PerfectHash(_hashes(tokens))
+        self.by_id = np.full(int(self.whole.ids.max()) + 1, b"", dtype=object)
+        self.by_id[self.whole.ids] = tokens
         self.split = regex.compile(PATTERN)
         self.split_latin = re.compile(LATIN_PATTERN)
         self.not_latin = re.compile(NOT_LATIN)
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Add the ids of new pieces, as bytes of 32-bit numbers, to the pieces at hand."""
-        raw = [p.encode() for p in pieces]
-        for text, piece, at in zip(pieces, raw, self.hash.find(_hashes(raw)).tolist()):
-            if self.tokens[at] == piece:
-                self.known[text] = self.ids[at].tobytes()
-            else:
-                self.known[text] = np.array(merge(piece, self.ranks), np.int32).tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        pieces = (self.split if self.not_latin.search(text) else self.split_latin).findall(text)
-        known = self.known
-        if new := [p for p in set(pieces) if p not in known]:
-            if len(known) > CACHED_PIECES:
-                known.clear()
-                new = list(set(pieces))
-            self._learn(new)
-        return np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32)
+        self.merged = MergedPieces()
+
+    def _ends(self, text: str) -> Iterator[np.ndarray]:
+        """Where the pieces of a text end, in characters, for a bounded number of pieces at a time."""
+        split = self.split if self.not_latin.search(text) else self.split_latin
+        if len(text) <= PIECE_CHARS:
+            yield np.cumsum(np.fromiter(map(len, split.findall(text)), np.int64))
+            return
+        found = split.finditer(text)
+        while len(ends := np.fromiter((m.end() for m in islice(found, PIECE_CHARS)), np.int64)):
+            yield ends
+
+    def _ids(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces of ``data``, and how many each piece has."""
+        starts = np.concatenate([[0], ends[:-1]])
+        keys = hash_ranges(data, starts, ends, PLAIN_CODE)
+        at = self.hash.find(keys)
+        whole = self.whole.equal(at, data, starts, ends)
+        rest = np.flatnonzero(~whole)
+        merged, count = self._merge(data, starts[rest], ends[rest], keys[rest])
+        counts = np.ones(len(ends), np.int64)
+        counts[rest] = count
+        ids = np.repeat(self.whole.ids[at], counts)
+        ids[np.repeat(~whole, counts)] = merged
+        return ids, counts
+
+    def _merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_ids`` for pieces that are no tokens; equal ones are merged once."""
+        one = lambda k: data[starts[k]:ends[k]].tobytes()
+        new = np.flatnonzero((self.merged.find(keys) < 0) & (ends - starts <= KEPT_PIECE))
+        if len(new):
+            found, first = np.unique(keys[new], return_index=True)
+            pieces = [one(k) for k in new[first]]
+            self.merged.add(found, pieces, [merge(piece, self.ranks) for piece in pieces])
+        at = self.merged.find(keys)
+        known = at >= 0
+        known[known] = self.merged.equal(at[known], data, starts[known], ends[known])
+        # long ones, those just forgotten, and different ones with the same hash
+        apart = [merge(one(k), self.ranks) for k in np.flatnonzero(~known)]
+        counts = np.zeros(len(keys), np.int64)
+        counts[known] = self.merged.counts[at[known]]
+        counts[~known] = [len(x) for x in apart]
+        ids, of_known = np.zeros(int(counts.sum()), np.int32), np.repeat(known, counts)
+        ids[of_known] = self.merged.ids[_ranges(self.merged.firsts[at[known]], counts[known])]
+        ids[~of_known] = np.fromiter(chain.from_iterable(apart), np.int32)
+        return ids, counts
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(ids, number of ids of each text) of runs of whole texts."""
+        for lo, hi, data, offsets in blocks(texts):
+            if not len(data):
+                yield np.zeros(0, np.int32), np.zeros(hi - lo, np.int64)
+                continue
+            if hi - lo == 1:
+                yield self._encode_one(texts[lo].as_py(), data)
+                continue
+            at = np.flatnonzero((data & 0xC0) != 0x80)  # where characters start
+            first = np.searchsorted(at, offsets)
+            ends = np.concatenate([first[k] + part for k in range(hi - lo) for part in self._ends(texts[lo + k].as_py())])
+            ends = np.concatenate([at, [len(data)]])[ends]
+            ids, count = self._ids(data, ends)
+            until = np.concatenate([[0], np.cumsum(count)])
+            yield ids, np.diff(until[np.searchsorted(ends, offsets, side="right")])
+
+    def _encode_one(self, text: str, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode`` for a text that may be very long, a bounded stretch at a time."""
+        done, held, lo = [], 0, 0
+        for ends in self._ends(text):
+            part = np.frombuffer(text[held:int(ends[-1])].encode(), np.uint8)
+            at = np.concatenate([np.flatnonzero((part & 0xC0) != 0x80), [len(part)]])
+            done.append(self._ids(data[lo:lo + len(part)], at[ends - held])[0])
+            held, lo = int(ends[-1]), lo + len(part)
+        ids = np.concatenate(done)
+        return ids, np.array([len(ids)])
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(self.by_id[ids].tolist())
@@ -178,9 +286,11 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", to: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(name)
         for batch in batches:
-            ids = [vocabulary.encode(t.as_py()) for t in text_column(batch, text_col)]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            made = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+            ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+            for of_texts, count in vocabulary.encode(text_column(batch, text_col)):
+                ids.append(of_texts)
+                counts.append(count)
+            made = pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)).astype(np.int32), np.concatenate(ids))
             yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, to])
 
     return docs.mapInArrow(run, docs.select("*", F.lit(None).cast("array<int>").alias(to)).schema)

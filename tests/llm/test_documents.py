@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 import tiktoken
 
-from gridscout.llm import byte_bpe, decontaminate, exact_copies, minhash, suffixes, token_counts
+from gridscout.llm import byte_bpe, decontaminate, exact_copies, minhash, suffixes, surrogates, token_counts, toxicity
 
 SCHEMA = "doc_id long, text string, kept string, n_words int, to int"  # with names that clash with results
 
@@ -154,6 +154,21 @@ def test_contamination(spark, docs, texts, empty, monkeypatch):
     assert decontaminate.without_contamination(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_clashing_columns_stay_as_they_are(spark):
+    """Columns named like those that the stages work with pass through every one of them."""
+    names = ["score", "n_hit", "_marks", "marks", "text_key", "later", "row", "spans", "items", "n_words", "kept", "label"]
+    rows = [(k, f"some plain words {k}", *[f"{n}{k}" for n in names]) for k in range(5)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *[f"{n} string" for n in names]]))
+    benchmark = spark.createDataFrame([("a", "nothing of this")], "item_id string, text string")
+    labels = spark.createDataFrame([(0, 0), (1, 0)], "doc_id long, toxic int")
+    for kept in (toxicity.without_toxic(docs, labels), exact_copies.without_exact_copies(docs),
+                 minhash.without_near_duplicates(docs), decontaminate.without_contamination(docs, benchmark)):
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows
+    safe = surrogates.replace_personal_data(docs, b"test key", to="row")
+    assert {(r.doc_id, r.row, r.text_key, r.later) for r in safe.collect()} == {
+        (k, f"some plain words {k}", f"text_key{k}", f"later{k}") for k in range(5)}
+
+
 def test_repeated_passages(docs, texts, empty):
     seen, want = set(), {}
     for i, t in sorted(texts.items()):
@@ -183,6 +198,26 @@ def test_token_counts(docs, texts, empty):
     rows = token_counts.count_tokens(docs, path, to="to").collect()
     assert {r.doc_id: r.to for r in rows} == {i: len(model.encode(t or "")) for i, t in texts.items()}
     assert token_counts.count_tokens(empty, path).count() == 0
+    nothing = docs.filter("text IS NULL OR text = ''")
+    assert {r.to for r in token_counts.count_tokens(nothing, path, to="to").collect()} == {0}
+    # a later slice of a task without a new word
+    again = docs.sparkSession.createDataFrame([(k, "same words") for k in range(1200)], "doc_id long, text string").coalesce(1)
+    assert {r.n_tokens for r in token_counts.count_tokens(again, path).collect()} == {len(model.encode("same words"))}
+
+
+def test_byte_bpe_in_bounded_stretches(monkeypatch):
+    """Long texts in stretches and a store of merged pieces that overflows give the same ids."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        lines = file.read()
+    model = tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.Vocabulary(lines).ranks, special_tokens={})
+    texts = [t or "" for t in _texts()]
+    monkeypatch.setattr(byte_bpe, "PIECE_CHARS", 50)
+    monkeypatch.setattr(byte_bpe, "KEPT_BYTES", 500)
+    vocabulary, found = byte_bpe.Vocabulary(lines), []
+    for part in [texts, *([t] for t in texts)]:
+        for ids, counts in vocabulary.encode(byte_bpe.pa.array(part, byte_bpe.pa.large_string())):
+            found += [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [model.encode_ordinary(t) for t in texts] * 2
 
 
 def test_byte_bpe_round_trip(docs, texts, empty):
