@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridscout.llm import (byte_bpe, conversations, decontaminate, exact_copies, language, minhash, suffixes, surrogates,
+from gridscout.llm import (byte_bpe, conversations, decontaminate, exact_copies, language, main_text, minhash, suffixes, surrogates,
                            token_counts, toxicity)
 
 TOKEN_LIMIT = 4096
@@ -103,3 +103,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Maximal conversations in chat markup, in parts of up to 64 turns."""
     return conversations.format_conversations(table(spark, folder, "conversations"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
