@@ -9,13 +9,17 @@ import keeps three tables:
   comments of the row it superseded;
 * ``users``: known authors plus one new row per unseen display name.
 
-``upsert`` applies a batch of feed rows to a state of these tables. A full
-import is the upsert of the whole feed into an empty state; an incremental
-import or a stream applies later runs to the stored state, with the same
-result. The note state keeps the winning run, a content hash (a deterministic
-tie-break between differing rows of one run) and the lowest run seen, so rows
-that arrive late never overwrite a newer winner and applying the same runs
-twice changes nothing.
+``changes`` are what a batch of feed rows adds to these tables: the winning row
+of each of its notes, their comments and new authors. ``merged`` reads the tables
+from the changes of any number of batches, by the rule that also picks the winner
+within a batch. Storing a batch thus costs no more than its own size, whatever is
+stored already. Notes keep the winning run, a content hash (a deterministic
+tie-break between differing rows of one run) and the lowest run seen, so rows that
+arrive late never overwrite a newer winner and applying the same runs twice
+changes nothing.
+
+Rows may come from documents instead of runs. They then have a ``place`` within
+their run (the document), by which the last one wins, and a ``country``.
 """
 
 from __future__ import annotations
@@ -160,28 +164,32 @@ def batch_candidates(valid: DataFrame) -> DataFrame:
     run, the one with the longest thread (a stale copy shows an older,
     shorter thread), then the highest content hash.
 
-    A hash aggregate with partial (map-side) aggregation: one shuffle on id,
-    carrying at most one row per id and map task."""
-    keyed = valid.select(
-        "note_id", "run_id", "lat", "lon", "created_row", *RAW_FIELDS,
-        thread_length().alias("n"), row_hash().alias("h"))
+    One shuffle on id, which carries at most one row, with its thread, per id
+    and map task."""
+    placed = "place" in valid.columns
+    carried = ["lat", "lon", "created_row", *RAW_FIELDS, *(["country"] if "country" in valid.columns else [])]
+    keyed = valid.select("note_id", "run_id", *carried, row_hash().alias("h"),
+                         (F.col("place") if placed else thread_length()).alias("n"))
+    order = F.struct("run_id", *(["n"] if placed else ["created_row"]))
     agg = keyed.groupBy("note_id").agg(
-        F.max_by(F.struct("run_id", "n", "h", "lat", "lon", "created_row", *RAW_FIELDS),
-                 F.struct("run_id", "n", "h")).alias("w"),
-        F.min(F.struct("run_id", "created_row")).alias("first"),
+        F.max_by(F.struct("run_id", "n", "h", *carried), F.struct("run_id", "n", "h")).alias("w"),
+        F.min_by(F.struct("run_id", "created_row"), order).alias("first"),
     )
     return agg.select(
         "note_id",
         F.col("w.run_id").alias("win_run"), F.col("w.n").alias("win_len"), F.col("w.h").alias("win_hash"),
         F.col("first.run_id").alias("first_run"), F.col("first.created_row").alias("first_created"),
-        *[F.col(f"w.{c}").alias(c) for c in ["lat", "lon", "created_row", *RAW_FIELDS]],
+        *[F.col(f"w.{c}").alias(c) for c in carried],
     )
 
 
-def notes_from_candidates(cand: DataFrame, keywords: list[str], boxes: DataFrame, *also: str) -> DataFrame:
-    """Note-table rows (plus bookkeeping and the columns ``also``) derived from winning rows."""
+def notes_from_candidates(cand: DataFrame, keywords: list[str], boxes: DataFrame | None, *also: str) -> DataFrame:
+    """Note-table rows (plus bookkeeping and the columns ``also``) derived from winning rows.
+
+    The country is looked up in ``boxes``; without them, the rows have it already."""
     df = with_fixed_point(with_power_tags(with_lifecycle(cand), keywords))
-    df = assign_country(df, boxes, "lat", "lon")
+    if boxes is not None:
+        df = assign_country(df, boxes, "lat", "lon")
     return df.select(
         F.col("note_id").alias("id"), "latitude", "longitude",
         geo.tile_id(F.col("lat"), F.col("lon")).alias("tile"), "country",
@@ -226,8 +234,8 @@ def author_names(valid: DataFrame) -> DataFrame:
     return ex.where(ok).select(F.col("c.user").alias("display_name")).distinct()
 
 
-def add_new_users(users: DataFrame, names: DataFrame, import_time: Column) -> DataFrame:
-    """Users plus one row per name not yet a display_name.
+def new_users(users: DataFrame, names: DataFrame, import_time: Column) -> DataFrame:
+    """One row per name that is not yet a display_name of ``users``.
 
     New ids follow the largest existing id, numbered in display-name order
     (UTF-8 byte order), so a rerun on the same input gives the same ids. The
@@ -235,10 +243,9 @@ def add_new_users(users: DataFrame, names: DataFrame, import_time: Column) -> Da
     new = names.join(users.select("display_name"), "display_name", "left_anti")
     base = users.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     numbered = global_positions(new, [F.col("display_name").cast("binary")])
-    new_rows = numbered.select(
+    return numbered.select(
         (F.lit(base) + F.col("pos") + 1).cast("bigint").alias("id"),
         "display_name", import_time.alias("created_at"), import_time.alias("updated_at"))
-    return users.select(*NOTE_USERS.fieldNames()).unionByName(new_rows)
 
 
 def resolve_authors(comments: DataFrame, users: DataFrame) -> DataFrame:
@@ -248,50 +255,43 @@ def resolve_authors(comments: DataFrame, users: DataFrame) -> DataFrame:
     return joined.select(*NOTE_COMMENTS.fieldNames())
 
 
-def upsert(state: NoteState, batch: DataFrame, keywords: list[str], boxes: DataFrame,
-           import_time: Column | None = None, valid: DataFrame | None = None) -> NoteState:
-    """Apply a batch of raw feed rows to a note state.
-
-    notes: a batch row replaces the stored note when its (run, hash) key is
-    higher; created_at always comes from the lowest run seen. comments: all
-    comments of a replaced note are replaced by those of the new winning row.
-    users: get-or-create by display name. ``valid`` may pass the batch's
-    valid rows already computed (for instance persisted by the caller)."""
+def changes(winners: DataFrame, names: DataFrame, users: DataFrame, keywords: list[str], boxes: DataFrame | None,
+            import_time: Column | None = None) -> NoteState:
+    """What a batch adds to the note tables, given its winning rows (``batch_candidates``) and the names of its
+    authors. Authors are get-or-create by display name: ``users`` are those known so far."""
     import_time = import_time if import_time is not None else F.current_timestamp()
-    valid = valid if valid is not None else valid_rows(batch)
-    cand = batch_candidates(valid)
-    cand_notes = notes_from_candidates(cand, keywords, boxes)
-
-    o = state.notes.alias("o")
-    c = cand_notes.alias("c")
-    j = o.join(c, F.col("o.id") == F.col("c.id"), "full_outer")
-    c_wins = F.col("o.id").isNull() | (
-        F.col("c.id").isNotNull()
-        & (F.struct(F.col("c.win_run"), F.col("c.win_len"), F.col("c.win_hash"))
-           > F.struct(F.col("o.win_run"), F.col("o.win_len"), F.col("o.win_hash"))))
-    first = F.when(F.col("o.id").isNull(), F.struct(F.col("c.first_run").alias("r"), F.col("c.created_at").alias("t"))) \
-        .when(F.col("c.id").isNull(), F.struct(F.col("o.first_run").alias("r"), F.col("o.created_at").alias("t"))) \
-        .otherwise(F.least(F.struct(F.col("o.first_run").alias("r"), F.col("o.created_at").alias("t")),
-                           F.struct(F.col("c.first_run").alias("r"), F.col("c.created_at").alias("t"))))
-    cols = []
-    for name in NOTE_STATE.fieldNames():
-        if name == "created_at":
-            cols.append(first["t"].alias(name))
-        elif name == "first_run":
-            cols.append(first["r"].alias(name))
-        else:
-            cols.append(F.when(c_wins, F.col(f"c.{name}")).otherwise(F.col(f"o.{name}")).alias(name))
-    merged = j.select(*cols, c_wins.alias("_replaced"))
-    notes = merged.drop("_replaced")
-
-    # ids whose winning row changed in this batch
-    winners = cand.join(
-        merged.where("_replaced").select(F.col("id").alias("note_id")), "note_id", "left_semi")
-    users = add_new_users(state.users, author_names(valid), import_time)
-    new_comments = resolve_authors(comments_from_candidates(winners), users)
-    kept = state.comments.join(winners.select(F.col("note_id")), "note_id", "left_anti")
-    comments = kept.select(*NOTE_COMMENTS.fieldNames()).unionByName(new_comments)
-    return NoteState(notes, comments, users)
+    added = new_users(users, names, import_time)
+    known = users.select(*NOTE_USERS.fieldNames()).unionByName(added)
+    return NoteState(notes_from_candidates(winners, keywords, boxes).select(*NOTE_STATE.fieldNames()),
+                     resolve_authors(comments_from_candidates(winners), known), added)
+
+
+def merged(notes: DataFrame, comments: DataFrame, users: DataFrame) -> NoteState:
+    """The note tables from the changes of several batches, each row tagged with its batch's ``version``.
+
+    Of each note the row with the highest (run, thread length, hash) key stands, with the comments that came with
+    it; created_at comes from the lowest run of all. Of equal rows the first version's stands."""
+    rest = [c for c in NOTE_STATE.fieldNames() if c not in ("id", "created_at", "first_run")]
+    best = notes.groupBy("id").agg(
+        F.max_by(F.struct("version", *rest), F.struct("win_run", "win_len", "win_hash", -F.col("version"))).alias("w"),
+        F.min(F.struct("first_run", "created_at")).alias("first"))
+    best = best.select("id", "w.*", "first.*")
+    standing = best.select(F.col("id").alias("note_id"), "version")
+    return NoteState(best.select(*NOTE_STATE.fieldNames()),
+                     comments.join(standing, ["note_id", "version"], "left_semi").select(*NOTE_COMMENTS.fieldNames()),
+                     users.select(*NOTE_USERS.fieldNames()))
+
+
+def upsert(state: NoteState, batch: DataFrame, keywords: list[str], boxes: DataFrame,
+           import_time: Column | None = None) -> NoteState:
+    """Apply a batch of raw feed rows to a note state, without storing anything."""
+    valid = valid_rows(batch)
+    new = changes(batch_candidates(valid), author_names(valid), state.users, keywords, boxes, import_time)
+
+    def both(old: DataFrame, more: DataFrame) -> DataFrame:
+        return old.withColumn("version", F.lit(0)).unionByName(more.withColumn("version", F.lit(1)))
+
+    return merged(both(state.notes, new.notes), both(state.comments, new.comments), both(state.users, new.users))
 
 
 def import_notes(feed: DataFrame, users: DataFrame, keywords: list[str], boxes: DataFrame,

@@ -36,18 +36,5 @@ class NoteInputs:
         return self.t.note_feed
 
     def notes(self) -> DataFrame:
-        """The notes table of a full import."""
+        """The notes table of a full import, computed and not stored."""
         return N.import_notes_table(self.feed, self.keywords, self.boxes)
-
-    @cached_property
-    def stored_state(self) -> N.NoteState:
-        """All three note tables of a full import, written to a fresh snapshot
-        store under the checkpoint root and read back."""
-        from gridscout.plans.imports import import_runs, note_store
-        from gridscout.session import new_work_path
-        store = note_store(self.spark, new_work_path(self.spark, "note_import"))
-        return import_runs(store, self.feed, self.t.note_users, self.keywords, self.boxes)
-
-    def state(self) -> N.NoteState:
-        """All three note tables of a full import."""
-        return self.stored_state

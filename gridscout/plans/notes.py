@@ -19,6 +19,7 @@ from gridscout.operators.countries import assign_country
 from gridscout.operators.keywords import keyword_catalog as _catalog
 from gridscout.operators.stats import exact_group_median, top_k_per_group
 from gridscout.plans.context import NoteInputs
+from gridscout.plans.imports import import_notes_to_store
 
 # Words the note reports look for in comment bodies, matched as
 # case-insensitive substrings.
@@ -149,22 +150,23 @@ def stale_note_versions(spark: SparkSession, base: str) -> DataFrame:
 
 # --- the import ---------------------------------------------------------------
 
-def import_notes(spark: SparkSession, base: str) -> DataFrame:
+def import_notes(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """The notes table after importing every fetch run of the feed.
 
-    The import writes notes, note_comments and users to a snapshot store;
-    the written notes are returned."""
-    return NoteInputs(spark, base).state().public_notes()
+    The import writes notes, note_comments and users under ``store`` (by default a
+    new folder under the checkpoint root) and commits on the way; given the folder
+    of an import that stopped, it goes on from its last commit."""
+    return import_notes_to_store(spark, base, store).public_notes()
 
 
-def import_note_comments(spark: SparkSession, base: str) -> DataFrame:
+def import_note_comments(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """The note_comments table the import leaves."""
-    return NoteInputs(spark, base).state().comments
+    return import_notes_to_store(spark, base, store).comments
 
 
-def import_note_users(spark: SparkSession, base: str) -> DataFrame:
+def import_note_users(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """The users table after the import."""
-    return NoteInputs(spark, base).state().users
+    return import_notes_to_store(spark, base, store).users
 
 
 # --- reports over the notes table ----------------------------------------------

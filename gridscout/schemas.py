@@ -54,6 +54,12 @@ OSM_ELEMENT = T.StructType([
 # An area-query answer: {"elements": [...]} in one JSON document.
 OSM_DOCUMENT = T.StructType([T.StructField("elements", T.ArrayType(OSM_ELEMENT))])
 
+# A fetched document: the answer to the request for one tile.
+NOTE_DOCUMENTS = T.StructType([
+    T.StructField("doc_id", L), T.StructField("fetched_at", TS), T.StructField("country", S),
+    T.StructField("bbox", S), T.StructField("body", S),
+])
+
 POWER_UNITS = T.StructType([
     T.StructField("element_id", L), T.StructField("element_type", S), T.StructField("country", S),
     T.StructField("unit_type", S), T.StructField("tags", T.MapType(S, S)),
@@ -70,6 +76,11 @@ KEYWORD_FILE = T.StructType([T.StructField("line_no", I), T.StructField("value",
 PLANT_SOURCE_MAP = T.StructType([T.StructField("source", S), T.StructField("source_group", S)])
 PLANT_TECHNOLOGY_MAP = T.StructType([T.StructField("source_group", S), T.StructField("technology", S)])
 
+PLANT_REGISTER = T.StructType([
+    T.StructField("plant_id", L), T.StructField("name", S), T.StructField("source_group", S),
+    T.StructField("capacity_mw", D), T.StructField("lon", D), T.StructField("lat", D),
+])
+
 REJECTION_PROPERTIES = T.StructType([
     T.StructField("id", S), T.StructField("element_id", L), T.StructField("element_type", S),
     T.StructField("country", S), T.StructField("unit_type", S), T.StructField("reason", S),
@@ -98,4 +109,6 @@ TABLES = {
     "keyword_file": KEYWORD_FILE,
     "plant_source_map": PLANT_SOURCE_MAP,
     "plant_technology_map": PLANT_TECHNOLOGY_MAP,
+    "plant_register": PLANT_REGISTER,
+    "note_documents": NOTE_DOCUMENTS,
 }

@@ -10,9 +10,8 @@ never applies twice.
 
 from gridscout.streaming.feed import read_feed_stream
 from gridscout.streaming.notes import (
-    ALERT_SCHEMAS, NOTE_STORE_SCHEMAS, POWER_RUN_SCHEMAS, alert_stream, first_power_runs, load_state,
-    power_run_stream, read_alerts, save_state, upsert_stream,
+    ALERT_SCHEMAS, POWER_RUN_SCHEMAS, alert_stream, first_power_runs, power_run_stream, read_alerts, upsert_stream,
 )
 
-__all__ = ["read_feed_stream", "ALERT_SCHEMAS", "NOTE_STORE_SCHEMAS", "POWER_RUN_SCHEMAS", "alert_stream",
-           "first_power_runs", "load_state", "power_run_stream", "read_alerts", "save_state", "upsert_stream"]
+__all__ = ["read_feed_stream", "ALERT_SCHEMAS", "POWER_RUN_SCHEMAS", "alert_stream", "first_power_runs",
+           "power_run_stream", "read_alerts", "upsert_stream"]
