@@ -136,7 +136,7 @@ def rejections(flags: DataFrame, tech_map: DataFrame) -> DataFrame:
                              F.col("technology"), F.col("source_group"))),
         rule(5, (~has_source | known) & ~F.col("has_name"), none, tags_txt),
         rule(6, out_missing, none, tags_txt),
-        rule(7, placeholder, F.lit(PLACEHOLDER),
+        rule(7, placeholder, none,
              F.format_string("Tag '%s' contains placeholder value 'yes' instead of actual capacity", output_key)),
         rule(8, bad_capacity, F.col("output"), unparsed),
         rule(9, bad_capacity & has_unit_form & ~unit_ok, F.col("output"), unparsed),

@@ -123,3 +123,26 @@ SELECT k.country, coalesce(n.c, 0) AS power_notes, coalesce(r.c, 0) AS rejected_
 FROM k LEFT JOIN n ON n.country IS NOT DISTINCT FROM k.country
 LEFT JOIN r ON r.country IS NOT DISTINCT FROM k.country
 LEFT JOIN s ON s.country IS NOT DISTINCT FROM k.country""")
+
+MATCH_PLANT_REGISTER_SQL = (
+    areas_sql.ELEMENTS_CTE.rstrip() + ",\n" + _body(validation_sql.REJECTIONS_CTE).rstrip() + f""",
+places AS (
+  SELECT u.element_type || '/' || u.element_id AS unit, f.source_group, u.lat, u.lon
+  FROM units u JOIN flags f ON u.element_type = f.element_type AND u.element_id = f.element_id),
+pairs AS (
+  SELECT r.plant_id, n.unit, {_HAVERSINE} AS d
+  FROM plant_register r, places n
+  WHERE abs(n.lat - r.lat) <= 0.02 AND coalesce(r.source_group = n.source_group, true)),
+nearest AS (
+  SELECT plant_id, arg_min(unit, (d, unit)) AS unit, min(d) AS distance_m FROM pairs WHERE d <= 1000 GROUP BY plant_id),
+faults AS (SELECT id, list(reason ORDER BY rule_order) AS reasons FROM rejections GROUP BY id),
+around AS (
+  SELECT r.plant_id, arg_min(x.osm_type || '/' || x.osm_id, (x.area_sqm, x.osm_type || '/' || x.osm_id)) AS site
+  FROM plant_register r JOIN export x
+    ON r.lon BETWEEN list_min(list_transform(x.ring, lambda q: q.lon)) AND list_max(list_transform(x.ring, lambda q: q.lon))
+   AND r.lat BETWEEN list_min(list_transform(x.ring, lambda q: q.lat)) AND list_max(list_transform(x.ring, lambda q: q.lat))
+  WHERE {_point_in_ring('r.lon', 'r.lat', 'x.ring')} AND r.plant_id NOT IN (SELECT plant_id FROM nearest)
+  GROUP BY r.plant_id)
+SELECT r.plant_id, r.capacity_mw, m.unit, m.distance_m,
+  CASE WHEN m.unit IS NOT NULL THEN coalesce(f.reasons, []) END AS reasons, a.site
+FROM plant_register r LEFT JOIN nearest m USING (plant_id) LEFT JOIN faults f ON f.id = m.unit LEFT JOIN around a USING (plant_id)""")

@@ -69,7 +69,7 @@ failed AS (
   SELECT *, 6, 'Missing output tag', 'none', """ + _TAGS_TEXT + r"""
   FROM facts WHERE known AND output IS NULL
   UNION ALL
-  SELECT *, 7, 'Capacity placeholder value', 'yes',
+  SELECT *, 7, 'Capacity placeholder value', 'none',
     printf('Tag ''%s'' contains placeholder value ''yes'' instead of actual capacity', output_key)
   FROM facts WHERE known AND output = 'yes'
   UNION ALL

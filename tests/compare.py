@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["note_feed", "note_users", "osm_elements", "power_units", "gazetteer", "power_keywords",
-          "keyword_file", "plant_source_map", "plant_technology_map"]
+          "keyword_file", "plant_source_map", "plant_technology_map", "plant_register"]
 
 
 def data_dir(sf: str) -> str:

@@ -48,7 +48,7 @@ def test_rules_in_order_with_their_gates(spark):
     assert got[3] == [("Missing source type", "battery")]
     assert 4 not in got
     assert got[5] == [("Missing technology type", "turbine"), ("Missing name tag", "none"),
-                      ("Capacity placeholder value", "yes")]
+                      ("Capacity placeholder value", "none")]
     assert got[6] == [("Capacity regex no match", "5 kV"), ("Unsupported capacity unit", "5 kV")]
     assert got[7] == [("Capacity regex no match", "2.7Mw")]
     assert got[10] == [("Missing source tag", "none"), ("Missing name tag", "none")]
