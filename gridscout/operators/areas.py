@@ -97,7 +97,8 @@ def select_industrial_by_country(elements: DataFrame, boxes: list[tuple]) -> Dat
 
 def _touching(tagged: DataFrame, boxes: list[tuple]) -> DataFrame:
     names = ("country", "south", "west", "north", "east")
-    all_boxes = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, b)]) for b in boxes])
+    all_boxes = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, b)]) for b in boxes]).cast(
+        "array<struct<country:string,south:double,west:double,north:double,east:double>>")
     env = geo.ring_envelope(_points(F.col("type")))
     hit = geo.let(env, lambda e: F.filter(all_boxes, lambda b: F.coalesce(_overlaps(e, b), F.lit(False))))
     return tagged.withColumn("_box", F.explode(hit)).withColumn("country", F.col("_box.country")).drop("_box")

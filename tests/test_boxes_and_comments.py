@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from gridscout.operators import areas as A
 from gridscout.plans import areas, notes
 from gridscout.sources.tables import Tables
 
@@ -46,6 +47,11 @@ def test_areas_by_box_and_country(spark, data_root, folder, tmp_path):
     assert all(len(c["features"]) == c["count"] and len(c["bounding_box"]) == 4 for c in written)
 
 
+def test_no_country_has_a_box(spark, data_root):
+    elements = Tables(spark, os.path.join(data_root, "sf0.001")).osm_elements
+    assert A.select_industrial_by_country(elements, []).count() == 0
+
+
 def test_unknown_country(spark, data_root):
     with pytest.raises(ValueError):
         areas.industrial_areas_of_country(spark, os.path.join(data_root, "sf0.001"), country="Nowhere at all")

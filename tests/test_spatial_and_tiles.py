@@ -119,18 +119,38 @@ def test_top_notes_per_tile_with_a_hot_tile(spark):
     assert got == want
 
 
-def test_adaptive_tiles_respect_cap_and_keep_every_note(spark):
-    boxes = countries.country_boxes(spark.createDataFrame(
-        [("C", "C", 1, ["0", "8", "0", "8"])], GAZETTEER))
+def _quartered(points, box, cap, max_depth):
+    """Final tiles by counting all notes in every tile, from the whole box down."""
+    south, north, west, east = box
+    span = east - west + 360 if west > east else east - west
+    lons = [lon + 360 if west > east and lon < west else lon for _, lon in points]
+    wrap = lambda v: v - 360 if v > 180 else v
+    out, waiting = {}, [(0, 0, 0)]
+    while waiting:
+        depth, i, j = waiting.pop()
+        n = 1 << depth
+        x0, x1, y0, y1 = west + i * span / n, west + (i + 1) * span / n, south + j * (north - south) / n, south + (j + 1) * (north - south) / n
+        inside = sum(x0 <= x <= x1 and y0 <= lat <= y1 for x, (lat, _) in zip(lons, points))
+        if inside > cap and depth < max_depth:
+            waiting += [(depth + 1, 2 * i + a, 2 * j + b) for a in (0, 1) for b in (0, 1)]
+        else:
+            out[depth, wrap(x0), y0, wrap(x1), y1] = inside
+    return out
+
+
+def test_adaptive_tiles_against_counting_every_tile(spark):
+    """Notes in a lump, on edges and corners shared by tiles, on the border of the box and across the antimeridian."""
+    boxes = {"C": (0.0, 8.0, 0.0, 8.0), "Dateline": (-3.1, 2.0, 176.3, -178.2)}
+    table = countries.country_boxes(spark.createDataFrame(
+        [(name, name, 1, [str(v) for v in box]) for name, box in boxes.items()], GAZETTEER))
     rnd = random.Random(5)
     pts = [(rnd.uniform(0, 8), rnd.uniform(0, 8)) for _ in range(300)] + [(1.001, 1.001)] * 200
-    df = spark.createDataFrame(pts, "lat double, lon double")
-    out = tiles.adaptive_tiles(df, boxes, cap=50, max_depth=6).collect()
-    assert all(r.notes <= 50 or r.depth == 6 for r in out)
-    assert sum((r.max_lon - r.min_lon) * (r.max_lat - r.min_lat) for r in out) == pytest.approx(64.0)
-    inner = [p for p in pts if not any(abs(p[0] - e) < 1e-12 or abs(p[1] - e) < 1e-12
-                                       for e in [i * 8 / 64 for i in range(65)])]
-    assert sum(r.notes for r in out) >= len(inner)
+    pts += [(rnd.randint(0, 64) / 8, rnd.choice([rnd.randint(0, 64) / 8, rnd.uniform(0, 8)])) for _ in range(300)]
+    pts += [(rnd.uniform(-3.1, 2), rnd.choice([rnd.uniform(176.3, 180), rnd.uniform(-180, -178.2)])) for _ in range(200)]
+    found = {}
+    for r in tiles.adaptive_tiles(spark.createDataFrame(pts, "lat double, lon double"), table, cap=50, max_depth=6).collect():
+        found.setdefault(r.name, {})[r.depth, r.min_lon, r.min_lat, r.max_lon, r.max_lat] = r.notes
+    assert found == {name: _quartered(pts, box, 50, 6) for name, box in boxes.items()}
 
 
 def test_exact_group_median_with_a_skewed_group(spark):
