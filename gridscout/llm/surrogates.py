@@ -14,8 +14,11 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import takewhile
 
 import pyarrow as pa
@@ -28,17 +31,28 @@ from gridscout.llm.scratch import Scratch
 from gridscout.llm.textblocks import text_column
 
 TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f",
-          "Señor": "m", "Señora": "f", "Господин": "m", "Госпожа": "f"}
+          "Mme": "f", "Mlle": "f", "Señor": "m", "Señora": "f", "Sr": "m", "Sra": "f", "Srta": "f", "Господин": "m", "Госпожа": "f",
+          "Κύριος": "m", "Κυρία": "f", "السيد": "m", "السيدة": "f", "Dr": "", "Prof": "", "Доктор": ""}
+#: words after which people give their own name
+INTRODUCTIONS = ["my name is", "mein Name ist", "ich heiße", "je m'appelle", "mon nom est", "me llamo", "mi nombre es", "меня зовут"]
 GIVEN_NAMES = {
     ("latin", "m"): ["Adam", "Bruno", "David", "Emil", "Hugo", "Jonas", "Lucas", "Martin", "Oscar", "Paul", "Simon", "Victor"],
     ("latin", "f"): ["Alice", "Clara", "Diana", "Emma", "Helena", "Julia", "Laura", "Maria", "Nina", "Olivia", "Sara", "Vera"],
     ("cyrillic", "m"): ["Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман"],
     ("cyrillic", "f"): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Ольга", "Софья"],
+    ("greek", "m"): ["Αλέξης", "Γιάννης", "Κώστας", "Νίκος", "Πέτρος"], ("greek", "f"): ["Άννα", "Ελένη", "Κατερίνα", "Μαρία", "Σοφία"],
+    ("arabic", "m"): ["أحمد", "حسن", "خالد", "عمر", "يوسف"], ("arabic", "f"): ["سارة", "فاطمة", "ليلى", "مريم", "نور"],
 }
 SYLLABLES = {
     "latin": ["ba", "be", "do", "fa", "ga", "ke", "la", "lo", "ma", "mi", "na", "ne", "pa", "ra", "ri", "sa", "so", "ta", "ti", "vo"],
     "cyrillic": ["ба", "ве", "го", "да", "жо", "за", "ка", "ло", "ма", "ни", "по", "ра", "ро", "са", "та", "ти"],
+    "greek": ["βα", "γε", "δο", "κα", "λο", "μα", "νι", "πα", "ρα", "σε", "τα", "φι"],
+    "arabic": ["با", "دو", "را", "سي", "شا", "طو", "فا", "كا", "لو", "ما", "ني", "ها"],
 }
+LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзийклмнопрстуфхцчшщъыьэюя", "greek": "αβγδεζηθικλμνξοπρστυφχψω",
+           "arabic": "ابتثجحخدذرزسشصضطظعغفقكلمنهوي", "hebrew": "אבגדהוזחטיכלמנסעפצקרשת"}
+#: endings of Cyrillic surnames, by which men and women of one family differ
+ENDINGS = re.compile("(?:ов|ев|ёв|ин|ын)(?P<a>а?)$|(?:ск|цк)(?:ий|ой|ая)$")
 _NAMES = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
 # a capital and more letters, as in Lopez, O'Brien or D'Angelo, but without the end of Lopez's
 _WORD = r"(?<![^\W_])[^\W\d_a-zа-яß-öø-ÿ](?:[^\W\d_]+(?:['’](?!s\b)[^\W\d_]+)?|['’][^\W\d_]+)"
@@ -58,8 +72,11 @@ SECRET = re.compile(
 NUMBERS = re.compile(r"[+(\d][\d ./()\u00a0\u202f-]{5,}\d")
 _GAP = r"[ .\u00a0\u202f-]"
 _ANY_GAP = rf"(?:{_GAP}|/| ?\(|\)[ /-]?| [/-] )"
+IBAN = re.compile(r"(?P<iban>(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))")
+IPV6 = re.compile(r"(?P<ipv6>(?<![\w:.])(?=[^\s:]*:[^\s:]*:)[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:]))")
 NUMBER = re.compile(
     r"(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d))"
+    r"|(?P<ssn>(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w))"
     r"|(?P<phone>(?<![\w+])(?!\d\d?[./-]\d\d?[./-]\d{4}(?!\d))(?:"  # no date
     rf"\+(?:1(?:{_ANY_GAP}?\d){{10}}|[2-9](?:{_ANY_GAP}?\d){{6,14}})"  # international, in any groups
@@ -68,7 +85,7 @@ NUMBER = re.compile(
     rf"|(?:1{_GAP})?(?:\(\d{{2,4}}\)|\d{{2,4}}){_GAP}\d{{3,4}}{_GAP}\d{{3,4}}"
     rf"|(?:8{_GAP})?\d{{2,4}}{_GAP}\d{{3}}(?:{_GAP}\d\d){{2}}|\d{{3}}(?:{_GAP}\d\d){{3}}"
     r")(?!\w))")
-PERSON = re.compile(rf"(?P<title>{'|'.join(TITLES)})\b\.? (?P<person>{_INITIALS}{_PARTICLE}{_WORD}(?:(?:-| {_INITIALS}{_PARTICLE}){_WORD})*)")
+PERSON = re.compile(rf"(?P<title>{'|'.join(TITLES)}|(?i:{'|'.join(INTRODUCTIONS)}))\b\.? (?P<person>{_INITIALS}{_PARTICLE}{_WORD}(?:(?:-| {_INITIALS}{_PARTICLE}){_WORD})*)")
 NAME = re.compile(_WORD)
 
 
@@ -80,6 +97,13 @@ def _draw(key: bytes, *of: object) -> Iterator[int]:
         counter += 1
 
 
+@lru_cache(1 << 16)
+def script(letter: str) -> str:
+    """The script of a letter, as Unicode names it; latin for those without surrogates of their own."""
+    name = unicodedata.name(letter, "").partition(" ")[0].lower()
+    return name if name in LETTERS else "latin"
+
+
 def _like(text: str, stream: Iterator[int]) -> str:
     """Random characters of the same form; whatever is neither digit nor letter stays."""
     out = []
@@ -87,22 +111,31 @@ def _like(text: str, stream: Iterator[int]) -> str:
         if c.isdigit():
             out.append(str(next(stream) % 10))
         elif c.isalpha():
-            first, n = ("а", 32) if "а" <= c.lower() <= "я" else ("a", 26)
-            letter = chr(ord(first) + next(stream) % n)
+            letters = LETTERS[script(c)]
+            letter = letters[next(stream) % len(letters)]
             out.append(letter.upper() if c.isupper() else letter)
         else:
             out.append(c)
     return "".join(out)
 
 
+def _iban_rest(iban: str) -> int:
+    """What is left of an account number, its country moved to the end, modulo 97; 1 if it is valid."""
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
+
+
 def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10
 
 
 def canonical(kind: str, text: str) -> str:
     """The form in which all spellings of one entity agree."""
-    if kind in ("card", "phone"):
+    if kind in ("card", "phone", "ssn"):
         return "".join(filter(str.isdigit, text))
+    if kind == "iban":
+        return text.replace(" ", "")
+    if kind == "ipv6":
+        return ipaddress.IPv6Address(text).compressed
     return text.lower() if kind in ("email", "m", "f", "surname") else text
 
 
@@ -121,16 +154,26 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
         return drawn + str(check)
     if kind == "phone":  # country and area code keep their length, the leading digits stay
         return entity[:1] + _like(entity[1:], stream)
+    if kind == "ssn":  # of the ranges that are given out
+        return f"{1 + (next(stream) * 256 + next(stream)) % 665:03}{1 + next(stream) % 99:02}{1 + (next(stream) * 256 + next(stream)) % 9999:04}"
+    if kind == "iban":  # a valid one of the same country
+        drawn = f"{entity[:2]}00{_like(entity[4:], stream).upper()}"
+        return f"{drawn[:2]}{98 - _iban_rest(drawn):02}{drawn[4:]}"
+    if kind == "ipv6":
+        return ipaddress.IPv6Address(bytes(next(stream) for _ in range(16))).compressed
     if kind == "key":
         return "AKIA" + "".join("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"[next(stream) % 32] for _ in entity[4:])
     if kind in ("m", "f"):
-        names = GIVEN_NAMES["cyrillic" if "А" <= entity[0] <= "я" else "latin", kind]
+        names = GIVEN_NAMES.get((script(entity[0]), kind)) or GIVEN_NAMES["latin", kind]
         # more given names than the list has get a second part
         second = "" if attempt == 0 else "-" + surrogate(key, "surname", entity, attempt)
         return names[next(stream) % len(names)].lower() + second
     if kind == "surname":
-        parts = SYLLABLES["cyrillic" if "А" <= entity[0] <= "я" else "latin"]
-        return "".join(parts[next(stream) % len(parts)] for _ in range(3 + attempt // 4))
+        parts = SYLLABLES.get(script(entity[0])) or SYLLABLES["latin"]
+        ending = ENDINGS.search(entity)
+        if ending and ending["a"]:  # a woman's name is drawn as that of the men of her family
+            return surrogate(key, kind, entity[:-1], attempt) + "а"
+        return "".join(parts[next(stream) % len(parts)] for _ in range(3 + attempt // 4)) + (ending[0] if ending else "")
     # short secrets have few others of their form, so that later attempts are longer
     return _like(entity + "a" * (attempt // 4), stream)
 
@@ -139,12 +182,22 @@ def _poured(kind: str, original: str, new: str) -> str:
     """The surrogate's digits in the punctuation of the original, or its letters in the case of a name."""
     if kind in ("m", "f", "surname"):
         return new.upper() if original.isupper() else new.title()
-    if kind not in ("card", "phone"):
+    if kind == "iban":
+        signs = iter(new)
+        return "".join(c if c == " " else next(signs) for c in original)
+    if kind not in ("card", "phone", "ssn"):
         return new
     digits = iter(new)
     return "".join(next(digits) if c.isdigit() else c for c in original)
 
 
+def _is_address(text: str) -> bool:
+    try:
+        return ipaddress.IPv6Address(text).packed[:15] != bytes(15)  # neither :: nor ::1, which are nobody's
+    except ValueError:
+        return False
+
+
 def _matches(text: str) -> Iterator[re.Match]:
     for sign, pattern in SIGNED.items():
         if sign in text:
@@ -154,6 +207,9 @@ def _matches(text: str) -> Iterator[re.Match]:
         yield from SECRET.finditer(text)
     for numbers in NUMBERS.finditer(text):
         yield from NUMBER.finditer(text, numbers.start(), numbers.end() + 1)  # with the character that may rule a number out
+    yield from (m for m in IBAN.finditer(text) if _iban_rest(m.group().replace(" ", "")) == 1)
+    if ":" in text:
+        yield from (m for m in IPV6.finditer(text) if _is_address(m.group()))
     yield from PERSON.finditer(text)
 
 
@@ -166,7 +222,8 @@ def _name_parts(match: re.Match) -> Iterator[tuple[str, str]]:
         word = part.group()
         first = " " not in person[parts[0].start():part.start()]
         given = word in _NAMES or first and " " in person[part.end():parts[-1].end()]
-        yield word.lower(), _NAMES.get(word, TITLES[match.group("title")]) if given else "surname"
+        gender = _NAMES.get(word) or TITLES.get(match.group("title")) or ("f" if word[-1] in "aаяαة" else "m")
+        yield word.lower(), gender if given else "surname"
 
 
 def entities(text: str) -> list[tuple[int, int, str]]:

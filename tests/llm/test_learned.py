@@ -110,6 +110,35 @@ def test_every_mention_of_a_name_gets_its_surrogate(spark):
     assert words[4] + "'s" == words[10] and " van " in safe and " called. " in safe
 
 
+def test_names_keep_their_script_and_ending():
+    # invented people
+    new = lambda kind, name: surrogates.surrogate(b"test key", kind, name)
+    for name, kind, letters in (("ёлкин", "surname", "а-яё"), ("єва", "f", "а-яё"), ("παππάς", "surname", "α-ωά-ώ"), ("نجيب", "surname", "ء-ي"), ("žižek", "surname", "a-z")):
+        assert re.fullmatch(f"[{letters}]+", new(kind, name)), name
+    assert new("surname", "иванова") == new("surname", "иванов") + "а" and new("surname", "иванов").endswith("ов")
+    assert new("surname", "раевская").endswith("ская")
+
+
+def test_people_without_a_title_before_their_name():
+    # invented people
+    for text, names in (("Hello, my name is John Smith.", ["John", "Smith"]), ("Ask Dr. Anna Berg", ["Anna", "Berg"]), ("Je m'appelle Luc Petit", ["Luc", "Petit"]),
+                        ("Меня зовут Ёлкин", ["Ёлкин"]), ("My name is not important", [])):
+        assert [word for word, _ in _found(text)] == names
+    assert _found("Dr. Anna Berg")[0][1] == "f"
+
+
+def test_accounts_and_addresses():
+    # published examples of account numbers, made-up addresses and social security numbers
+    for text, kind in (("GB82 WEST 1234 5698 7654 32", "iban"), ("DE89370400440532013000", "iban"), ("2001:db8::ff00:42:8329", "ipv6"), ("123-45-6789", "ssn"),
+                       ("2001:0db8:0000:0000:0000:ff00:0042:8329", "ipv6")):
+        assert _found(f"See {text}, or ({text}).") == [(text, kind)] * 2
+        entity = surrogates.canonical(kind, text)
+        new = surrogates.surrogate(b"test key", kind, entity)
+        assert new != entity and _found(surrogates._poured(kind, text, new))[0][1] == kind
+    for other in ("DE90370400440532013000", "12:30:45", "std::vector", "a::b", "::1", "000-12-3456", "AB12 CDEF GHIJ"):
+        assert _found(other) == []
+
+
 def _found(text):
     return [(text[a:b], kind) for a, b, kind in surrogates.entities(text)]
 
