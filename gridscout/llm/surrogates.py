@@ -72,7 +72,7 @@ SECRET = re.compile(
 NUMBERS = re.compile(r"[+(\d][\d ./()\u00a0\u202f-]{5,}\d")
 _GAP = r"[ .\u00a0\u202f-]"
 _ANY_GAP = rf"(?:{_GAP}|/| ?\(|\)[ /-]?| [/-] )"
-IBAN = re.compile(r"(?P<iban>(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))")
+IBAN = re.compile(r"(?P<iban>[A-Z]{2}(?<!\w[A-Z]{2})\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w))")
 IPV6 = re.compile(r"(?P<ipv6>(?<![\w:.])(?=[^\s:]*:[^\s:]*:)[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:]))")
 NUMBER = re.compile(
     r"(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d))"
@@ -85,7 +85,9 @@ NUMBER = re.compile(
     rf"|(?:1{_GAP})?(?:\(\d{{2,4}}\)|\d{{2,4}}){_GAP}\d{{3,4}}{_GAP}\d{{3,4}}"
     rf"|(?:8{_GAP})?\d{{2,4}}{_GAP}\d{{3}}(?:{_GAP}\d\d){{2}}|\d{{3}}(?:{_GAP}\d\d){{3}}"
     r")(?!\w))")
-PERSON = re.compile(rf"(?P<title>{'|'.join(TITLES)}|(?i:{'|'.join(INTRODUCTIONS)}))\b\.? (?P<person>{_INITIALS}{_PARTICLE}{_WORD}(?:(?:-| {_INITIALS}{_PARTICLE}){_WORD})*)")
+_PERSON = rf"(?P<person>{_INITIALS}{_PARTICLE}{_WORD}(?:(?:-| {_INITIALS}{_PARTICLE}){_WORD})*)"
+PERSON = re.compile(rf"(?P<title>{'|'.join(TITLES)})\b\.? {_PERSON}")
+INTRODUCED = re.compile(rf"(?P<title>(?i:{'|'.join(INTRODUCTIONS)})) {_PERSON}")
 NAME = re.compile(_WORD)
 
 
@@ -193,7 +195,8 @@ def _poured(kind: str, original: str, new: str) -> str:
 
 def _is_address(text: str) -> bool:
     try:
-        return ipaddress.IPv6Address(text).packed[:15] != bytes(15)  # neither :: nor ::1, which are nobody's
+        # neither :: nor ::1, which are nobody's, nor a name in a program such as a::b
+        return ipaddress.IPv6Address(text).packed[:15] != bytes(15) and any(map(str.isdigit, text))
     except ValueError:
         return False
 
@@ -208,9 +211,11 @@ def _matches(text: str) -> Iterator[re.Match]:
     for numbers in NUMBERS.finditer(text):
         yield from NUMBER.finditer(text, numbers.start(), numbers.end() + 1)  # with the character that may rule a number out
     yield from (m for m in IBAN.finditer(text) if _iban_rest(m.group().replace(" ", "")) == 1)
-    if ":" in text:
+    if "::" in text or text.count(":") > 6:
         yield from (m for m in IPV6.finditer(text) if _is_address(m.group()))
     yield from PERSON.finditer(text)
+    if any(words.lower() in lower for words in INTRODUCTIONS):
+        yield from INTRODUCED.finditer(text)
 
 
 def _name_parts(match: re.Match) -> Iterator[tuple[str, str]]:
