@@ -4,12 +4,14 @@ the distributed median, each against a brute-force computation."""
 import math
 import random
 import statistics
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridscout.operators import countries, spatial, stats, tiles
 from gridscout.schemas import GAZETTEER
+from gridscout.scratch import Scratch
 
 R = 6371008.8
 
@@ -36,6 +38,17 @@ def test_pairs_within_matches_brute_force(spark):
     assert got == want and len(want) > 100
 
 
+def test_kinds_within_match_brute_force(spark):
+    rnd = random.Random(4)
+    places = [(min(90.0, la + rnd.gauss(0, 0.01)), (lo + rnd.gauss(0, 0.02) + 180) % 360 - 180)
+              for la, lo in [(52.5, 13.4), (0.0, 180.0), (89.99, 10.0)] * 60]
+    points = [(la, lo, 1 << rnd.choice((0, 0, 0, 1, 2))) for la, lo in places + places[:20]]  # some places hold several points
+    df = spark.createDataFrame(points, "lat double, lon double, bits int")
+    got = {(r.lat, r.lon): r.bits for r in spatial.kinds_within(df, 1000.0, 3, Scratch(spark, "test_kinds")).collect()}
+    want = {p: reduce(int.__or__, (b for la, lo, b in points if _hav(p, (la, lo)) <= 1000.0)) for p in places}
+    assert got == want and len(set(want.values())) > 4
+
+
 def _inside(px, py, ring):
     n, odd = len(ring), False
     for i in range(n):
