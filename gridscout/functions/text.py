rejected_units_near_power_notes: notes are shuffled without what the query doesn't read

Symptom: Finding the latest row of each note moved whole comment threads between executors, though the query needs only places and texts.
Evidence: Of 200 MB shuffled over 0.06 GB of input, 154 MB were the rows of the notes, each with its authors, dates, actions and the texts its numbers were parsed from.
Fix: The notes table aggregates places, texts and events apart, so Spark drops the parts that a report doesn't use; the unparsed texts no longer travel at all.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 627 -> 610 s, shuffle 2.04 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 352 -> 218 MB; at 6 GB of input CPU 2687 -> 2399 s, shuffle 13.00 -> 8.78 GB, spill 0.44 -> 0.44 GB, read 3.33 -> 3.33 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 1023 -> 1023 MB; with hot keys, at 1 GB of input CPU 627 -> 558 s, shuffle 2.04 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 352 -> 218 MB.

@@ -23,8 +23,12 @@ def note_text(comments: Column) -> Column:
 
     Built from the array of texts (null texts are skipped by the join, empty
     ones removed first), so it stays inside generated code."""
-    texts = F.array_remove(comments["text"], F.lit(""))
-    return F.coalesce(F.lower(F.concat_ws(" ", texts)), F.lit(""))
+    return joined_texts(comments["text"])
+
+
+def joined_texts(texts: Column) -> Column:
+    """The note text of an array of comment texts."""
+    return F.coalesce(F.lower(F.concat_ws(" ", F.array_remove(texts, F.lit("")))), F.lit(""))
 
 
 def _lower_literal(word: str) -> Column:

@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 from gridscout.functions import geo
-from gridscout.functions.text import keyword_hits, note_text
+from gridscout.functions.text import joined_texts, keyword_hits
 from gridscout.functions.timeparse import parse_note_time
 from gridscout.operators.countries import assign_country
 from gridscout.schemas import NOTE_COMMENTS, NOTES, NOTE_USERS
@@ -97,7 +97,7 @@ def with_lifecycle(df: DataFrame) -> DataFrame:
 
     closed_at is the date of the *last* comment in list order whose action is
     'closed' (not the latest date), only when the status is 'closed'."""
-    comments = comment_list(df)
+    comments = F.col("events") if "events" in df.columns else comment_list(df)
     status = F.when(F.col("status").isNull() | (F.col("status") == ""), F.lit("open")).otherwise(F.col("status"))
     closing = F.filter(comments, lambda c: c["action"] == "closed")
     last_close = F.try_element_at(closing, F.lit(-1))["date"]
@@ -116,7 +116,8 @@ def with_power_tags(df: DataFrame, keywords: list[str]) -> DataFrame:
 
     The note text is bound once, so that it is built once per row and not once
     per keyword, also where a filter on the flag is pushed down."""
-    hits = geo.let(note_text(comment_list(df)), lambda text: keyword_hits(text, keywords))
+    texts = F.col("texts") if "texts" in df.columns else comment_list(df)["text"]
+    hits = geo.let(joined_texts(texts), lambda text: keyword_hits(text, keywords))
     return (df.withColumn("power_keywords", hits)
             .withColumn("is_power_related", F.size("power_keywords") > 0))
 
@@ -160,30 +161,38 @@ def thread_length() -> Column:
     return F.coalesce(F.size(F.col("comments.comment")), F.lit(0)).cast("int")
 
 
-def batch_candidates(valid: DataFrame) -> DataFrame:
-    """Per note id of a batch: the winning raw row and the run and creation
-    time of its lowest-run row.
+def split_threads(valid: DataFrame) -> DataFrame:
+    """Add the comments in two parts: ``texts``, and ``events`` with their dates and actions."""
+    events = F.transform(comment_list(valid), lambda c: F.struct(c["date"].alias("date"), c["action"].alias("action")))
+    return valid.select("*", comment_list(valid)["text"].alias("texts"), events.alias("events"))
+
+
+def batch_candidates(valid: DataFrame, *parts: list[str]) -> DataFrame:
+    """Per note id of a batch: the winning row, without the texts that it was
+    parsed from, and the run and creation time of its lowest-run row.
 
     The winner is the row of the highest run; among differing rows of that
     run, the one with the longest thread (a stale copy shows an older,
     shorter thread), then the highest content hash.
 
     One shuffle on id, which carries at most one row, with its thread, per id
-    and map task."""
+    and map task. With the columns in several ``parts``, it carries only the parts
+    that are read later; columns in one part always travel together."""
     placed = "place" in valid.columns
-    carried = ["lat", "lon", "created_row", *RAW_FIELDS, *(["country"] if "country" in valid.columns else [])]
-    keyed = valid.select("note_id", "run_id", *carried, row_hash().alias("h"),
+    if not parts:
+        parts = (["lat", "lon", "created_row", "status", "comments", *(["country"] if "country" in valid.columns else [])],)
+    keyed = valid.select("note_id", "run_id", *[c for part in parts for c in part], row_hash().alias("h"),
                          (F.col("place") if placed else thread_length()).alias("n"))
-    order = F.struct("run_id", *(["n"] if placed else ["created_row"]))
+    order = F.struct("run_id", "n", "h")
     agg = keyed.groupBy("note_id").agg(
-        F.max_by(F.struct("run_id", "n", "h", *carried), F.struct("run_id", "n", "h")).alias("w"),
-        F.min_by(F.struct("run_id", "created_row"), order).alias("first"),
+        F.max(order).alias("win"), F.min(F.struct("run_id", *(["n"] if placed else []), "created_row")).alias("first"),
+        *[F.max_by(F.struct(*part), order).alias(f"w{k}") for k, part in enumerate(parts)],
     )
     return agg.select(
         "note_id",
-        F.col("w.run_id").alias("win_run"), F.col("w.n").alias("win_len"), F.col("w.h").alias("win_hash"),
+        F.col("win.run_id").alias("win_run"), F.col("win.n").alias("win_len"), F.col("win.h").alias("win_hash"),
         F.col("first.run_id").alias("first_run"), F.col("first.created_row").alias("first_created"),
-        *[F.col(f"w.{c}").alias(c) for c in carried],
+        *[F.col(f"w{k}.{c}").alias(c) for k, part in enumerate(parts) for c in part],
     )
 
 
@@ -307,8 +316,11 @@ def import_notes(feed: DataFrame, users: DataFrame, keywords: list[str], boxes:
 
 def import_notes_table(feed: DataFrame, keywords: list[str], boxes: DataFrame) -> DataFrame:
     """The notes table of a full import, without the comment and user steps
-    (a single aggregation on note id, then narrow enrichment)."""
-    cand = batch_candidates(valid_rows(feed))
+    (a single aggregation on note id, then narrow enrichment).
+
+    Places, texts and events are aggregated apart, so that a report that needs no
+    closing dates, for example, doesn't shuffle what they are read from."""
+    cand = batch_candidates(split_threads(valid_rows(feed)), ["lat", "lon"], ["texts"], ["status", "created_row", "events"])
     return notes_from_candidates(cand, keywords, boxes).select(*NOTES.fieldNames())
 
 

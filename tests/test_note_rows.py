@@ -120,3 +120,15 @@ def test_comment_rows_body_event_and_authors(spark):
     assert [(g[0], g[1], g[2]) for g in got] == [(0, "", "commented"), (1, None, "commented"),
                                                  (3, "anon", "commented"), (4, "spaces count", "commented")]
     assert names[got[0][3]] == "ann" and got[2][3] is None and names[got[3][3]] == "Ann "
+
+
+def test_notes_table_shuffles_only_what_is_read(spark):
+    rows = [_row(1, "1", [_c("2024-01-01 10:00:00", text="power")]),
+            _row(1, "2", None), _row(1, "2", None), _row(2, None, [_c("2024-01-01 10:00:00", text="power")]),
+            _row(2, "1", [_c("2024-01-01 10:00:00", text=None), _c(None, text="a POWER line"), _c("2024-01-02 10:00:00", action="closed", text="")],
+                 status="closed")]
+    notes = N.import_notes_table(feed(spark, rows), ["power"], _boxes(spark))
+    got = {r.id: (r.status, r.closed_at and r.closed_at.day, r.power_keywords) for r in notes.collect()}
+    assert got == {1: ("closed", 2, ["power"]), 2: ("open", None, [])}
+    plan = notes.select("id", "is_power_related")._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by" in plan and "events" not in plan and "action" not in plan.partition("Aggregate")[2].partition("Project")[0]
