recent_power_notes: texts are searched only in recent notes, and only once

Symptom: The query read its whole shuffle twice and searched the texts of all notes for keywords each time, to return a few recent ones.
Evidence: Over 0.05 GB of input, two stages of the sort each read the same 167 MB, as a sort samples its input before it deals it out.
Fix: The creation time is tested before the texts, and the notes found are stored before they are sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 786 -> 286 s, shuffle 1.63 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 352 -> 218 MB; at 6 GB of input CPU 4051 -> 819 s, shuffle 9.97 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 812 -> 270 s, shuffle 1.63 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 352 -> 218 MB.

@@ -20,6 +20,7 @@ from gridscout.operators.keywords import keyword_catalog as _catalog
 from gridscout.operators.stats import exact_group_median, top_k_per_group
 from gridscout.plans.context import NoteInputs
 from gridscout.plans.imports import import_notes_to_store
+from gridscout.scratch import Scratch
 
 # Words the note reports look for in comment bodies, matched as
 # case-insensitive substrings.
@@ -171,8 +172,10 @@ def import_note_users(spark: SparkSession, base: str, store: str | None = None)
 
 # --- reports over the notes table ----------------------------------------------
 
-def _power(ni: NoteInputs) -> DataFrame:
-    return ni.notes().where(F.col("is_power_related"))
+def _power(ni: NoteInputs, only: Column | None = None) -> DataFrame:
+    """Power notes. Texts are searched only in the notes that meet the condition ``only``, if given."""
+    n = ni.notes() if only is None else ni.notes().where(only)
+    return n.where(F.col("is_power_related"))
 
 
 def power_notes(spark: SparkSession, base: str) -> DataFrame:
@@ -205,10 +208,10 @@ def recent_power_notes(spark: SparkSession, base: str, as_of=None, days: int = 3
     """Power notes created in the ``days`` days before ``as_of``, newest first."""
     ni = NoteInputs(spark, base)
     t = _as_of(ni, as_of)
-    p = _degrees(_power(ni)).where(F.col("created_at") > t - F.make_dt_interval(days=F.lit(days)))
-    return (p.select("id", "lat", "lon", "country", "created_at",
-                     F.array_join("power_keywords", ", ").alias("keywords"))
-            .orderBy(F.col("created_at").desc()))
+    p = _degrees(_power(ni, F.col("created_at") > t - F.make_dt_interval(days=F.lit(days))))
+    found = p.select("id", "lat", "lon", "country", "created_at", F.array_join("power_keywords", ", ").alias("keywords"))
+    # stored before the sort, which samples its input first, or all notes would be shuffled and searched twice
+    return Scratch(spark, "recent_notes").keep(found).orderBy(F.col("created_at").desc())
 
 
 def notes_open_or_recently_closed(spark: SparkSession, base: str, as_of=None, days: int = 7) -> DataFrame:
